@@ -1,6 +1,142 @@
-"""Independent DuckDB statements of what some jobs return, used to cross-check them.
+"""Independent DuckDB statements of what jobs return, used to cross-check the Spark jobs.
 
-Each statement reads the tables as views named after them (``prices``, ``dividends``, ...).
+Each statement reads the tables as views named after them (``prices``, ``dividends``,
+``funds``). The metric series and the period measures are written once, in
+``operators/daily_metrics.sql`` and ``operators/period_measures.sql``; the per-job statements
+select from them. Only jobs whose result SQL can state plainly have an entry.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from __future__ import annotations
+
+from importlib.resources import files
+
+from fundlens import params
+
+
+def _read(name: str) -> str:
+    return (files("fundlens.operators") / f"{name}.sql").read_text()
+
+
+DAILY_METRICS_SQL = _read("daily_metrics")
+PERIOD_MEASURES_SQL = _read("period_measures")
+
+_SELECTED = (
+    f"SELECT * FROM m WHERE trade_date BETWEEN DATE '{params.DATE_FROM.isoformat()}' "
+    f"AND DATE '{params.DATE_TO.isoformat()}'"
+)
+_CATEGORY = "lower(trim(category))"
+_FUND_TICKER = "upper(trim(ticker))"
+_METRICS = (
+    "ticker, trade_date, adjusted_close, daily_return, daily_return_tri, total_return, tri_total_return, "
+    "vol_252, sharpe_252d, drawdown, mdd, dividend_12m, dividend_yield_12m"
+)
+_REPORTING = (
+    "ticker, trade_date, adjusted_close, daily_return, tri_total_return, vol_252, sharpe_252d, drawdown, mdd, "
+    "dividend_12m, dividend_yield_12m"
+)
+
+
+def over_series(select: str) -> str:
+    """``select`` over ``m``, the full daily metric series."""
+    return f"WITH m AS ({DAILY_METRICS_SQL}\n)\n{select}"
+
+
+def over_selection(select: str) -> str:
+    """``select`` over ``selected`` (the default period) and ``pm`` (its period measures)."""
+    return (
+        f"WITH m AS ({DAILY_METRICS_SQL}\n), selected AS ({_SELECTED}), pm AS ({PERIOD_MEASURES_SQL}\n)\n{select}"
+    )
+
+
+def _fund_labels() -> str:
+    return f"SELECT {_FUND_TICKER} AS fund_ticker, name, {_CATEGORY} AS category FROM funds"
+
+
+ORACLE_SQL: dict[str, str] = {
+    "flag_ex_dividend": over_series("SELECT ticker, trade_date, is_div FROM m"),
+    "detect_splits": over_series("SELECT ticker, trade_date, ratio, is_split FROM m"),
+    "adjusted_close": over_series("SELECT ticker, trade_date, factor, adjusted_close FROM m"),
+    "attach_daily_dividend": over_series("SELECT ticker, trade_date, cash_div_today FROM m"),
+    "trailing_dividend_12m": over_series("SELECT ticker, trade_date, dividend_12m FROM m"),
+    "daily_price_return": over_series("SELECT ticker, trade_date, daily_return FROM m"),
+    "daily_total_return": over_series("SELECT ticker, trade_date, daily_return_tri FROM m"),
+    "cumulative_price_return": over_series("SELECT ticker, trade_date, total_return FROM m"),
+    "cumulative_total_return": over_series("SELECT ticker, trade_date, tri_total_return FROM m"),
+    "drawdown": over_series("SELECT ticker, trade_date, drawdown FROM m"),
+    "max_drawdown": over_series("SELECT ticker, trade_date, mdd FROM m"),
+    "rolling_return_stats": over_series("SELECT ticker, trade_date, cnt252, mu252, sd252 FROM m"),
+    "rolling_volatility": over_series("SELECT ticker, trade_date, vol_252 FROM m"),
+    "rolling_sharpe": over_series("SELECT ticker, trade_date, sharpe_252d FROM m"),
+    "trailing_dividend_yield": over_series("SELECT ticker, trade_date, dividend_yield_12m FROM m"),
+    "daily_metrics": over_series(f"SELECT {_METRICS} FROM m"),
+    "metrics_projection": over_series(f"SELECT {_REPORTING} FROM m"),
+    "latest_snapshot": over_series(
+        f"SELECT {', '.join('m.' + c.strip() for c in _METRICS.split(','))} FROM m "
+        "JOIN (SELECT ticker, max(trade_date) AS last_date FROM m GROUP BY ticker) l "
+        "ON l.ticker = m.ticker AND l.last_date = m.trade_date"
+    ),
+    "latest_total_return": over_series(
+        "SELECT m.ticker, m.trade_date, m.total_return, m.tri_total_return FROM m "
+        "JOIN (SELECT ticker, max(trade_date) AS last_date FROM m GROUP BY ticker) l "
+        "ON l.ticker = m.ticker AND l.last_date = m.trade_date"
+    ),
+    "filter_tickers_dates": over_selection("SELECT ticker, trade_date, tri_total_return, drawdown FROM selected"),
+    "attach_category": over_series(
+        f"SELECT m.ticker, m.trade_date, f.name, f.category FROM m LEFT JOIN ({_fund_labels()}) f "
+        "ON f.fund_ticker = m.ticker"
+    ),
+    "card_total_return": over_selection("SELECT ticker, card_total_return AS value FROM pm"),
+    "card_cagr": over_selection("SELECT ticker, days, card_cagr AS value FROM pm"),
+    "monthly_return_curve": over_selection(
+        "SELECT ticker, CAST(date_trunc('month', trade_date) AS DATE) AS month, max(tri_total_return) AS value "
+        "FROM selected GROUP BY ALL"
+    ),
+    "month_end_return_curve": over_selection(
+        "SELECT s.ticker, CAST(date_trunc('month', s.trade_date) AS DATE) AS month, s.trade_date AS last_date, "
+        "s.tri_total_return AS value FROM selected s JOIN (SELECT ticker, max(trade_date) AS d FROM selected "
+        "GROUP BY ticker, date_trunc('month', trade_date)) e ON e.ticker = s.ticker AND e.d = s.trade_date"
+    ),
+    "period_total_return": over_selection("SELECT ticker, first_date, last_date, total_return AS value FROM pm"),
+    "period_cagr": over_selection("SELECT ticker, days, cagr AS value FROM pm"),
+    "period_max_drawdown": over_selection("SELECT ticker, max_drawdown AS value FROM pm"),
+    "period_volatility": over_selection("SELECT ticker, n_returns, volatility AS value FROM pm"),
+    "period_sharpe": over_selection("SELECT ticker, sharpe AS value FROM pm"),
+    "average_dividend_yield": over_selection("SELECT ticker, n_days, dividend_yield AS value FROM pm"),
+    "category_comparison": over_selection(
+        "SELECT f.category, count(*) AS n_funds, avg(total_return) AS total_return, avg(cagr) AS cagr, "
+        "avg(max_drawdown) AS max_drawdown, avg(volatility) AS volatility, avg(sharpe) AS sharpe, "
+        f"avg(dividend_yield) AS dividend_yield FROM pm JOIN ({_fund_labels()}) f ON f.fund_ticker = pm.ticker "
+        "WHERE f.category IS NOT NULL GROUP BY f.category"
+    ),
+    "fund_period_scorecard": over_selection(
+        "SELECT pm.ticker, f.name, f.category, card_total_return, total_return, cagr, max_drawdown, volatility, "
+        f"sharpe, dividend_yield FROM pm LEFT JOIN ({_fund_labels()}) f ON f.fund_ticker = pm.ticker"
+    ),
+    "daily_dividend_total": (
+        "SELECT ticker, ex_date, sum(cash_dividend) AS cash, count(*) AS n_rows FROM dividends GROUP BY ticker, ex_date"
+    ),
+    "seed_adjusted_close": (
+        "SELECT ticker, trade_date, close, coalesce(adjusted_close, CAST(close AS DECIMAL(16, 6))) AS adjusted_close "
+        "FROM prices"
+    ),
+    "distinct_tickers": "SELECT DISTINCT ticker FROM prices",
+    "last_trade_date": "SELECT ticker, max(trade_date) AS last_date, count(*) AS n_rows FROM prices GROUP BY ticker",
+    "table_scan": (
+        "SELECT 'prices' AS source, ticker, trade_date AS event_date, created_at, updated_at FROM prices "
+        "UNION ALL SELECT 'dividends', ticker, ex_date, created_at, updated_at FROM dividends"
+    ),
+    "select_universe": (
+        "WITH f AS (SELECT lower(trim(category)) AS category, ticker, fund_size, trim(tracked_index) AS tracked_index "
+        "FROM funds WHERE fund_size IS NOT NULL AND category IS NOT NULL), "
+        "k AS (SELECT *, CASE WHEN tracked_index IS NULL THEN 1 ELSE row_number() OVER (PARTITION BY category, "
+        "tracked_index ORDER BY fund_size DESC, ticker) END AS r FROM f), "
+        "ranked AS (SELECT category, CAST(row_number() OVER (PARTITION BY category ORDER BY fund_size DESC, ticker) "
+        "AS INTEGER) AS rank, ticker, fund_size, tracked_index FROM k WHERE r = 1) "
+        "SELECT * FROM ranked WHERE rank <= 5"
+    ),
+    "backfill_plan": (
+        "WITH t AS (SELECT DISTINCT upper(trim(ticker)) AS ticker FROM funds), "
+        "m AS (SELECT CAST(range AS DATE) AS month FROM range(DATE '2019-01-01', DATE '2027-01-02', INTERVAL 1 MONTH)) "
+        "SELECT ticker, month, strftime(month, '%Y%m%d') AS request_date FROM t CROSS JOIN m"
+    ),
+}
