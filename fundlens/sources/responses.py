@@ -46,7 +46,12 @@ def failure_reason(ok: Column, body: Column) -> Column:
 
 def data_elements(body: Column) -> Column:
     """The body's ``data`` member as ``array<variant>``; NULL when missing, null or not an array."""
-    return F.try_variant_get(parsed_body(body), "$.data", "array<variant>")
+    return variant_data(parsed_body(body))
+
+
+def variant_data(parsed: Column) -> Column:
+    """``data`` of an already parsed body."""
+    return F.try_variant_get(parsed, "$.data", "array<variant>")
 
 
 def element_cells(element: Column) -> Column:
@@ -54,9 +59,9 @@ def element_cells(element: Column) -> Column:
     return F.try_variant_get(element, "$", "array<string>")
 
 
-def data_rows(body: Column, min_cells: int) -> Column:
-    """Cells of every element of ``data`` that is an array of at least ``min_cells`` cells."""
-    rows = F.transform(data_elements(body), element_cells)
+def data_rows(parsed: Column, min_cells: int) -> Column:
+    """Cells of every element of ``data`` (of a parsed body) with at least ``min_cells`` cells."""
+    rows = F.transform(variant_data(parsed), element_cells)
     return F.filter(rows, lambda c: F.coalesce(F.size(c) >= min_cells, F.lit(False)))
 
 
@@ -125,26 +130,28 @@ def month_responses(price_responses: DataFrame, valid_row: Callable[[Column], Co
     Columns: ticker, month, fetched_at, landed_at, body (NULL when the month only failed),
     n_rows (elements with at least nine cells), valid_rows (elements that ``valid_row``
     accepts) and n_failed (distinct failed requests at any time).
+
+    The aggregate keeps only the winner's text and combines map-side before the shuffle;
+    only the winners' bodies are parsed again, once each, to count their rows.
     """
     usable = with_canonical_ticker(price_responses).filter(is_usable(F.col("ok"), F.col("body")))
-    newest = usable.groupBy("ticker", "month").agg(
-        F.max(F.struct("fetched_at", "landed_at", "body")).alias("w")
-    )
+    newest = usable.groupBy("ticker", "month").agg(F.max(F.struct("fetched_at", "landed_at", "body")).alias("w"))
     failed = (
         failed_responses(price_responses).groupBy("ticker", "month").agg(F.count(F.lit(1)).alias("n_failed"))
     )
     months = newest.join(failed, ["ticker", "month"], "full_outer")
-    rows = data_rows(F.col("w.body"), params.PRICE_ROW_CELLS)
-    return months.select(
+    staged = months.select(
+        "ticker", "month", "w", "n_failed", data_rows(parsed_body(F.col("w.body")), params.PRICE_ROW_CELLS).alias("rows")
+    )
+    has = F.col("w").isNotNull()
+    return staged.select(
         "ticker",
         "month",
         F.col("w.fetched_at").alias("fetched_at"),
         F.col("w.landed_at").alias("landed_at"),
         F.col("w.body").alias("body"),
-        F.when(F.col("w").isNotNull(), F.coalesce(F.size(rows), F.lit(0))).alias("n_rows"),
-        F.when(
-            F.col("w").isNotNull(), F.coalesce(F.size(F.filter(rows, valid_row)), F.lit(0))
-        ).cast("bigint").alias("valid_rows"),
+        F.when(has, F.coalesce(F.size("rows"), F.lit(0))).alias("n_rows"),
+        F.when(has, F.coalesce(F.size(F.filter("rows", valid_row)), F.lit(0))).cast("bigint").alias("valid_rows"),
         F.coalesce(F.col("n_failed"), F.lit(0)).cast("bigint").alias("n_failed"),
     )
 
