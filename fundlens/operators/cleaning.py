@@ -83,10 +83,9 @@ def clean_prices(price_responses: DataFrame) -> DataFrame:
     A date fetched in several responses appears once per response; nothing is deduplicated
     beyond exact copies of a landed response.
     """
-    usable = R.usable_responses(price_responses)
-    rows = R.explode_rows(usable, params.PRICE_ROW_CELLS, ["ticker", "month", "fetched_at", "landed_at"])
-    typed = type_price_rows(rows, ["ticker", "fetched_at", "landed_at", "pos", "cells"])
-    return typed.select(*PRICE_COLUMNS, "fetched_at", F.col("pos").cast("int").alias("pos"), "landed_at")
+    rows = R.landed_rows(price_responses, params.PRICE_ROW_CELLS, ["ticker", "fetched_at"])
+    typed = type_price_rows(rows, ["ticker", "fetched_at", "landed_at", "reply_id", "pos", "cells"])
+    return R.distinct_rows(typed).select(*PRICE_COLUMNS, "fetched_at", "pos", "landed_at")
 
 
 def union_price_batches(price_responses: DataFrame) -> DataFrame:
@@ -130,15 +129,14 @@ def recover_cash(cells: Column) -> Column:
 
 
 def dividend_rows(dividend_responses: DataFrame) -> DataFrame:
-    """Exploded dividend rows of usable responses, with the response's landed_at kept."""
-    usable = R.usable_responses(dividend_responses)
-    rows = R.explode_rows(usable, params.DIVIDEND_ROW_CELLS, ["ticker", "fetched_at", "landed_at"])
-    return rows.withColumn("pos", F.col("pos").cast("int"))
+    """Exploded dividend rows of usable responses (copies included), with landed_at kept."""
+    return R.landed_rows(dividend_responses, params.DIVIDEND_ROW_CELLS, ["ticker", "fetched_at"])
 
 
 def recover_dividend_cash(dividend_responses: DataFrame) -> DataFrame:
     rows = dividend_rows(dividend_responses)
-    return rows.select("ticker", "fetched_at", "pos", recover_cash(F.col("cells")).alias("cash"))
+    cash = rows.select("ticker", "fetched_at", "reply_id", "pos", recover_cash(F.col("cells")).alias("cash"))
+    return R.distinct_rows(cash)
 
 
 def clean_dividends(dividend_responses: DataFrame, keep_landed: bool = False) -> DataFrame:
@@ -146,12 +144,12 @@ def clean_dividends(dividend_responses: DataFrame, keep_landed: bool = False) ->
     rows = dividend_rows(dividend_responses)
     c = F.col("cells")
     staged = rows.select(
-        "ticker", "fetched_at", "landed_at", "pos", "cells",
+        "ticker", "fetched_at", "landed_at", "reply_id", "pos", "cells",
         *[date_parts(cell(c, i)).alias(f"_parts{i}") for i in (2, 3, 4)],
     )
     typed = typed_then_filtered(
         staged,
-        ["ticker", "fetched_at", "landed_at", "pos"],
+        ["ticker", "fetched_at", "landed_at", "reply_id", "pos"],
         [
             cell(c, 1).alias("short_name"),
             date_from_parts(F.col("_parts2"), "dividend").alias("ex_date"),
@@ -161,6 +159,7 @@ def clean_dividends(dividend_responses: DataFrame, keep_landed: bool = False) ->
         ],
         F.col("ex_date").isNotNull() & F.col("cash_dividend").isNotNull(),
     )
+    typed = R.distinct_rows(typed)
     out = typed.select(
         "ticker",
         "fetched_at",

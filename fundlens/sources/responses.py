@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fundlens import params
+from fundlens import params, schemas
 from fundlens.functions import canonical_ticker, strip_spaces
 
 _OBJECT_TEXT = r"^[\s\x{FEFF}]*\{"
@@ -105,11 +105,50 @@ def explode_rows(usable: DataFrame, min_cells: int, keep: list[str]) -> DataFram
     )
 
 
+def reply_id(responses: DataFrame) -> Column:
+    """64-bit hash of a whole landed row: exact copies share it, distinct replies do not."""
+    return F.xxhash64(*[F.col(c) for c in schemas.RESPONSES.names])
+
+
+def landed_rows(responses: DataFrame, min_cells: int, keep: list[str]) -> DataFrame:
+    """Rows of every usable landed reply, each body parsed once.
+
+    Columns: ``keep`` (from the reply, ticker canonical), ``landed_at``, ``reply_id``, ``pos``
+    and ``cells``. Exact copies of a reply give equal rows with equal ``reply_id``; callers drop
+    them with ``distinct_rows`` on their own, smaller rows, so raw bodies never cross a shuffle.
+    Distinct replies that share a ticker and fetch time (two months fetched in one second) stay
+    apart.
+    """
+    r = with_canonical_ticker(responses).select(
+        *keep,
+        "landed_at",
+        reply_id(responses).alias("reply_id"),
+        F.when(
+            F.coalesce(F.col("ok"), F.lit(False)) & F.col("body").rlike(_OBJECT_TEXT), parsed_body(F.col("body"))
+        ).alias("parsed"),
+    )
+    exploded = r.filter(F.col("parsed").isNotNull()).select(
+        *keep, "landed_at", "reply_id", F.posexplode(variant_data(F.col("parsed"))).alias("pos", "element")
+    )
+    return exploded.select(
+        *keep, "landed_at", "reply_id", F.col("pos").cast("int").alias("pos"),
+        element_cells(F.col("element")).alias("cells"),
+    ).filter(F.coalesce(F.size("cells") >= min_cells, F.lit(False)))
+
+
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """Drop the copies that exact duplicate replies produce, then the reply id.
+
+    Rows of one reply are functions of the reply and the position, so equal rows with equal
+    ``reply_id`` are copies. The aggregate is hash-based and combines copies map-side.
+    """
+    return rows.distinct().drop("reply_id")
+
+
 def price_response_scan(price_responses: DataFrame) -> DataFrame:
     """Landed monthly price responses as positional rows of display strings."""
-    usable = usable_responses(price_responses)
-    rows = explode_rows(usable, params.PRICE_ROW_CELLS, ["ticker", "month", "fetched_at", "landed_at"])
-    return rows.select("ticker", "month", "fetched_at", F.col("pos").cast("int").alias("pos"), "cells")
+    rows = landed_rows(price_responses, params.PRICE_ROW_CELLS, ["ticker", "month", "fetched_at"])
+    return distinct_rows(rows.select("ticker", "month", "fetched_at", "reply_id", "pos", "cells"))
 
 
 def dividend_response_scan(dividend_responses: DataFrame) -> DataFrame:
@@ -117,9 +156,8 @@ def dividend_response_scan(dividend_responses: DataFrame) -> DataFrame:
 
     Cell 0 (the code in the reply) is ignored; the ticker is the one that was requested.
     """
-    usable = usable_responses(dividend_responses)
-    rows = explode_rows(usable, params.DIVIDEND_ROW_CELLS, ["ticker", "fetched_at", "landed_at"])
-    return rows.select("ticker", "fetched_at", F.col("pos").cast("int").alias("pos"), "cells")
+    rows = landed_rows(dividend_responses, params.DIVIDEND_ROW_CELLS, ["ticker", "fetched_at"])
+    return distinct_rows(rows.select("ticker", "fetched_at", "reply_id", "pos", "cells"))
 
 
 def month_responses(price_responses: DataFrame, valid_row: Callable[[Column], Column]) -> DataFrame:
