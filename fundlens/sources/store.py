@@ -89,14 +89,21 @@ class TableStore:
         partition_by: list[str] | None = None,
         sort_within: list[str] | None = None,
     ) -> list[str]:
-        """Commit ``df`` as the next version of ``table``; returns the version's folders."""
+        """Commit ``df`` as the next version of ``table``; returns the version's folders.
+
+        With ``partition_by`` the folder is partitioned by those columns, and rows are
+        range-partitioned on ``sort_within`` (which should start with them) and sorted within
+        each task. A large partition value is then spread over many tasks, and each file holds
+        a narrow, sorted range of the clustering columns, so readers can skip files by their
+        statistics.
+        """
         if mode not in MODES:
             raise ValueError(f"unknown write mode {mode!r}; expected one of {MODES}")
         token = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
         folder = os.path.join(self.root, table, token)
         out = df
         if partition_by:
-            out = out.repartition(*partition_by)
+            out = out.repartitionByRange(*(sort_within or partition_by))
         if sort_within:
             out = out.sortWithinPartitions(*sort_within)
         writer = out.write.mode("errorifexists")
