@@ -117,12 +117,14 @@ def landed_rows(responses: DataFrame, min_cells: int, keep: list[str]) -> DataFr
     and ``cells``. Exact copies of a reply give equal rows with equal ``reply_id``; callers drop
     them with ``distinct_rows`` on their own, smaller rows, so raw bodies never cross a shuffle.
     Distinct replies that share a ticker and fetch time (two months fetched in one second) stay
-    apart.
+    apart, and so do replies that differ only in the spelling of the ticker: the hash is taken
+    before the ticker is made canonical.
     """
-    r = with_canonical_ticker(responses).select(
+    hashed = responses.withColumn("reply_id", reply_id(responses))
+    r = with_canonical_ticker(hashed).select(
         *keep,
         "landed_at",
-        reply_id(responses).alias("reply_id"),
+        "reply_id",
         F.when(
             F.coalesce(F.col("ok"), F.lit(False)) & F.col("body").rlike(_OBJECT_TEXT), parsed_body(F.col("body"))
         ).alias("parsed"),
