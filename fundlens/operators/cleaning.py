@@ -77,15 +77,25 @@ def type_price_rows(rows: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
+def price_rows_with_copies(price_responses: DataFrame) -> DataFrame:
+    """Cleaned price rows of every usable response, copies of a landed reply included.
+
+    Columns: the price columns, ``fetched_at``, ``landed_at`` and ``pos``. A job that keeps
+    one row per key anyway (such as an upsert) can take these rows as they are, since copies
+    of a reply give equal rows, and save the shuffle that drops the copies.
+    """
+    rows = R.landed_rows(price_responses, params.PRICE_ROW_CELLS, ["ticker", "fetched_at"])
+    return type_price_rows(rows, ["ticker", "fetched_at", "landed_at", "pos", "cells"])
+
+
 def clean_prices(price_responses: DataFrame) -> DataFrame:
     """Every cleaned price row of every usable response, with its origin (fetched_at, pos).
 
     A date fetched in several responses appears once per response; nothing is deduplicated
     beyond exact copies of a landed response.
     """
-    rows = R.landed_rows(price_responses, params.PRICE_ROW_CELLS, ["ticker", "fetched_at"])
-    typed = type_price_rows(rows, ["ticker", "fetched_at", "landed_at", "reply_id", "pos", "cells"])
-    return R.distinct_rows(typed).select(*PRICE_COLUMNS, "fetched_at", "pos", "landed_at")
+    typed = price_rows_with_copies(R.distinct_replies(price_responses))
+    return typed.select(*PRICE_COLUMNS, "fetched_at", "pos", "landed_at")
 
 
 def union_price_batches(price_responses: DataFrame) -> DataFrame:
@@ -129,14 +139,13 @@ def recover_cash(cells: Column) -> Column:
 
 
 def dividend_rows(dividend_responses: DataFrame) -> DataFrame:
-    """Exploded dividend rows of usable responses (copies included), with landed_at kept."""
-    return R.landed_rows(dividend_responses, params.DIVIDEND_ROW_CELLS, ["ticker", "fetched_at"])
+    """Exploded dividend rows of usable responses, each landed reply counted once."""
+    return R.landed_rows(R.distinct_replies(dividend_responses), params.DIVIDEND_ROW_CELLS, ["ticker", "fetched_at"])
 
 
 def recover_dividend_cash(dividend_responses: DataFrame) -> DataFrame:
     rows = dividend_rows(dividend_responses)
-    cash = rows.select("ticker", "fetched_at", "reply_id", "pos", recover_cash(F.col("cells")).alias("cash"))
-    return R.distinct_rows(cash)
+    return rows.select("ticker", "fetched_at", "pos", recover_cash(F.col("cells")).alias("cash"))
 
 
 def clean_dividends(dividend_responses: DataFrame, keep_landed: bool = False) -> DataFrame:
@@ -144,12 +153,12 @@ def clean_dividends(dividend_responses: DataFrame, keep_landed: bool = False) ->
     rows = dividend_rows(dividend_responses)
     c = F.col("cells")
     staged = rows.select(
-        "ticker", "fetched_at", "landed_at", "reply_id", "pos", "cells",
+        "ticker", "fetched_at", "landed_at", "pos", "cells",
         *[date_parts(cell(c, i)).alias(f"_parts{i}") for i in (2, 3, 4)],
     )
     typed = typed_then_filtered(
         staged,
-        ["ticker", "fetched_at", "landed_at", "reply_id", "pos"],
+        ["ticker", "fetched_at", "landed_at", "pos"],
         [
             cell(c, 1).alias("short_name"),
             date_from_parts(F.col("_parts2"), "dividend").alias("ex_date"),
@@ -159,7 +168,6 @@ def clean_dividends(dividend_responses: DataFrame, keep_landed: bool = False) ->
         ],
         F.col("ex_date").isNotNull() & F.col("cash_dividend").isNotNull(),
     )
-    typed = R.distinct_rows(typed)
     out = typed.select(
         "ticker",
         "fetched_at",

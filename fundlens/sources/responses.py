@@ -105,52 +105,50 @@ def explode_rows(usable: DataFrame, min_cells: int, keep: list[str]) -> DataFram
     )
 
 
-def reply_id(responses: DataFrame) -> Column:
-    """64-bit hash of a whole landed row: exact copies share it, distinct replies do not."""
-    return F.xxhash64(*[F.col(c) for c in schemas.RESPONSES.names])
+def distinct_replies(responses: DataFrame) -> DataFrame:
+    """The landed rows with exact copies dropped: replies that differ in any column stay.
+
+    The aggregate combines copies map-side, so a reply landed many times is collapsed before
+    the shuffle, and distinct replies of one hot ticker spread over partitions by the hash
+    of the whole row. Bodies are parsed after this exchange, so parsing runs in parallel
+    over shuffle partitions whatever the layout of the input files, and the exploded rows
+    need no deduplication of their own. Replies that differ only in the spelling of the
+    ticker are different rows here.
+    """
+    return responses.distinct()
 
 
 def landed_rows(responses: DataFrame, min_cells: int, keep: list[str]) -> DataFrame:
     """Rows of every usable landed reply, each body parsed once.
 
-    Columns: ``keep`` (from the reply, ticker canonical), ``landed_at``, ``reply_id``, ``pos``
-    and ``cells``. Exact copies of a reply give equal rows with equal ``reply_id``; callers drop
-    them with ``distinct_rows`` on their own, smaller rows, so raw bodies never cross a shuffle.
-    Distinct replies that share a ticker and fetch time (two months fetched in one second) stay
-    apart, and so do replies that differ only in the spelling of the ticker: the hash is taken
-    before the ticker is made canonical.
+    Columns: ``keep`` (from the reply, ticker canonical), ``landed_at``, ``pos`` and
+    ``cells``. Copies of a reply give copies of its rows; pass the replies through
+    ``distinct_replies`` first where each reply must count once.
     """
-    hashed = responses.withColumn("reply_id", reply_id(responses))
-    r = with_canonical_ticker(hashed).select(
+    r = with_canonical_ticker(responses).select(
         *keep,
         "landed_at",
-        "reply_id",
         F.when(
             F.coalesce(F.col("ok"), F.lit(False)) & F.col("body").rlike(_OBJECT_TEXT), parsed_body(F.col("body"))
         ).alias("parsed"),
     )
-    exploded = r.filter(F.col("parsed").isNotNull()).select(
-        *keep, "landed_at", "reply_id", F.posexplode(variant_data(F.col("parsed"))).alias("pos", "element")
+    # Unusable bodies give a NULL array, which posexplode turns into no rows, so no filter on
+    # the parsed body is needed (one would be pushed below the parse and parse each body
+    # twice). The cells are built inside the generator so that the size filter reads the
+    # generator's output instead of converting every element a second time.
+    exploded = r.select(
+        *keep, "landed_at",
+        F.posexplode(F.transform(variant_data(F.col("parsed")), element_cells)).alias("pos", "cells"),
+    )
+    return exploded.select(*keep, "landed_at", F.col("pos").cast("int").alias("pos"), "cells").filter(
+        F.coalesce(F.size("cells") >= min_cells, F.lit(False))
     )
-    return exploded.select(
-        *keep, "landed_at", "reply_id", F.col("pos").cast("int").alias("pos"),
-        element_cells(F.col("element")).alias("cells"),
-    ).filter(F.coalesce(F.size("cells") >= min_cells, F.lit(False)))
-
-
-def distinct_rows(rows: DataFrame) -> DataFrame:
-    """Drop the copies that exact duplicate replies produce, then the reply id.
-
-    Rows of one reply are functions of the reply and the position, so equal rows with equal
-    ``reply_id`` are copies. The aggregate is hash-based and combines copies map-side.
-    """
-    return rows.distinct().drop("reply_id")
 
 
 def price_response_scan(price_responses: DataFrame) -> DataFrame:
     """Landed monthly price responses as positional rows of display strings."""
-    rows = landed_rows(price_responses, params.PRICE_ROW_CELLS, ["ticker", "month", "fetched_at"])
-    return distinct_rows(rows.select("ticker", "month", "fetched_at", "reply_id", "pos", "cells"))
+    rows = landed_rows(distinct_replies(price_responses), params.PRICE_ROW_CELLS, ["ticker", "month", "fetched_at"])
+    return rows.select("ticker", "month", "fetched_at", "pos", "cells")
 
 
 def dividend_response_scan(dividend_responses: DataFrame) -> DataFrame:
@@ -158,8 +156,8 @@ def dividend_response_scan(dividend_responses: DataFrame) -> DataFrame:
 
     Cell 0 (the code in the reply) is ignored; the ticker is the one that was requested.
     """
-    rows = landed_rows(dividend_responses, params.DIVIDEND_ROW_CELLS, ["ticker", "fetched_at"])
-    return distinct_rows(rows.select("ticker", "fetched_at", "reply_id", "pos", "cells"))
+    rows = landed_rows(distinct_replies(dividend_responses), params.DIVIDEND_ROW_CELLS, ["ticker", "fetched_at"])
+    return rows.select("ticker", "fetched_at", "pos", "cells")
 
 
 def month_responses(price_responses: DataFrame, valid_row: Callable[[Column], Column]) -> DataFrame:
