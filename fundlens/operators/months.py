@@ -60,7 +60,11 @@ def ingest_report(price_responses: DataFrame) -> DataFrame:
     ``accepted`` is NULL for a month with only failed requests; ``ticker_accepted`` repeats
     the ticker's total on each of its rows.
     """
-    status = month_status(price_responses)
+    return run_log(month_status(price_responses))
+
+
+def run_log(status: DataFrame) -> DataFrame:
+    """``ingest_report`` from an already computed ``month_status``."""
     accepted = F.when(F.col("body").isNotNull(), F.col("valid_rows")).cast("bigint")
     out = status.select("ticker", "month", accepted.alias("accepted"), F.col("n_failed").alias("failed"))
     total = F.sum("accepted").over(Window.partitionBy("ticker"))

@@ -85,24 +85,15 @@ def usable_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def failed_responses(responses: DataFrame) -> DataFrame:
-    """Distinct landed rows that are not usable, with the reason and the canonical ticker."""
-    r = responses.filter(~is_usable(F.col("ok"), F.col("body"))).dropDuplicates()
-    return with_canonical_ticker(r).withColumn("reason", failure_reason(F.col("ok"), F.col("body")))
-
-
 def explode_rows(usable: DataFrame, min_cells: int, keep: list[str]) -> DataFrame:
     """One row per element of ``data`` that is an array of at least ``min_cells`` cells.
 
     ``pos`` is the zero-based position of the element in ``data``; JSON nulls inside an
     element stay NULL cells. Strings, nulls and shorter arrays give no rows.
     """
-    exploded = usable.select(*keep, F.posexplode(data_elements(F.col("body"))).alias("pos", "element"))
-    return (
-        exploded.withColumn("cells", element_cells(F.col("element")))
-        .filter(F.coalesce(F.size("cells") >= min_cells, F.lit(False)))
-        .drop("element")
-    )
+    cells = F.transform(data_elements(F.col("body")), element_cells)
+    exploded = usable.select(*keep, F.posexplode(cells).alias("pos", "cells"))
+    return exploded.filter(F.coalesce(F.size("cells") >= min_cells, F.lit(False)))
 
 
 def distinct_replies(responses: DataFrame) -> DataFrame:
@@ -169,15 +160,21 @@ def month_responses(price_responses: DataFrame, valid_row: Callable[[Column], Co
     n_rows (elements with at least nine cells), valid_rows (elements that ``valid_row``
     accepts) and n_failed (distinct failed requests at any time).
 
-    The aggregate keeps only the winner's text and combines map-side before the shuffle;
-    only the winners' bodies are parsed again, once each, to count their rows.
+    One aggregate over one scan does both: each row is judged usable once (its body parsed
+    once), the winner is a ``max`` over the usable rows and the failures a distinct count
+    over the failed rows. Spark runs the distinct count in two phases, the first grouped by
+    ticker, month and failed row; usable rows carry no failed row, so they are combined
+    map-side down to one candidate per task before any shuffle, and only the winners'
+    bodies are parsed again, once each, to count their rows.
     """
-    usable = with_canonical_ticker(price_responses).filter(is_usable(F.col("ok"), F.col("body")))
-    newest = usable.groupBy("ticker", "month").agg(F.max(F.struct("fetched_at", "landed_at", "body")).alias("w"))
-    failed = (
-        failed_responses(price_responses).groupBy("ticker", "month").agg(F.count(F.lit(1)).alias("n_failed"))
+    r = with_canonical_ticker(price_responses)
+    raw = F.struct(F.col("raw_ticker"), *[F.col(c) for c in schemas.RESPONSES.names if c != "ticker"])
+    staged = r.select("ticker", "month", "fetched_at", "landed_at", "body", raw.alias("raw"),
+                      is_usable(F.col("ok"), F.col("body")).alias("usable"))
+    months = staged.groupBy("ticker", "month").agg(
+        F.max(F.when(F.col("usable"), F.struct("fetched_at", "landed_at", "body"))).alias("w"),
+        F.count_distinct(F.when(~F.col("usable"), F.col("raw"))).alias("n_failed"),
     )
-    months = newest.join(failed, ["ticker", "month"], "full_outer")
     staged = months.select(
         "ticker", "month", "w", "n_failed", data_rows(parsed_body(F.col("w.body")), params.PRICE_ROW_CELLS).alias("rows")
     )
