@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens import schemas
-from fundlens.operators import cleaning, months, reports, universe
+from fundlens.operators import cleaning, episodes, months, reports, universe
 from fundlens.operators import metrics as M
 from fundlens.plans import ingest, nightly, publish
 from fundlens.session import run_dir
@@ -135,6 +135,10 @@ def latest_total_return(spark, folder):
     return M.latest_snapshot(_metrics(spark, folder)).select("ticker", "trade_date", "total_return", "tri_total_return")
 
 
+def drawdown_episodes(spark, folder):
+    return episodes.drawdown_episodes(_metrics(spark, folder))
+
+
 # Reports over the selected period.
 
 def metrics_projection(spark, folder):

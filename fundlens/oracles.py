@@ -36,9 +36,10 @@ _REPORTING = (
 )
 
 
-def over_series(select: str) -> str:
-    """``select`` over ``m``, the full daily metric series."""
-    return f"WITH m AS ({DAILY_METRICS_SQL}\n)\n{select}"
+def over_series(select: str, views: str = "") -> str:
+    """``select`` over ``m``, the full daily metric series, and any further ``views`` on it."""
+    more = f", {views}" if views else ""
+    return f"WITH m AS ({DAILY_METRICS_SQL}\n){more}\n{select}"
 
 
 def over_selection(select: str) -> str:
@@ -112,6 +113,25 @@ ORACLE_SQL: dict[str, str] = {
         "SELECT pm.ticker, f.name, f.category, card_total_return, total_return, cagr, max_drawdown, volatility, "
         f"sharpe, dividend_yield FROM pm LEFT JOIN ({_fund_labels()}) f ON f.fund_ticker = pm.ticker"
     ),
+    "drawdown_episodes": over_series(
+        "SELECT e.ticker, e.peak_date, p.adjusted_close AS peak_close, t.trough_date, "
+        "q.adjusted_close AS trough_close, e.depth, n.peak_date AS recovery_date, "
+        "CAST(t.trough_date - e.peak_date AS INTEGER) AS days_to_trough, "
+        "CAST(n.peak_date - e.peak_date AS INTEGER) AS days_to_recovery, e.underwater_rows "
+        "FROM episodes e "
+        "JOIN (SELECT s.ticker, s.episode, min(s.trade_date) AS trough_date FROM numbered s "
+        "JOIN episodes x ON s.ticker = x.ticker AND s.episode = x.episode AND s.drawdown = x.depth "
+        "GROUP BY s.ticker, s.episode) t ON t.ticker = e.ticker AND t.episode = e.episode "
+        "JOIN numbered p ON p.ticker = e.ticker AND p.trade_date = e.peak_date "
+        "JOIN numbered q ON q.ticker = e.ticker AND q.trade_date = t.trough_date "
+        "LEFT JOIN episodes n ON n.ticker = e.ticker AND n.episode = e.episode + 1 "
+        "WHERE e.episode > 0 AND e.depth < 0",
+        "numbered AS (SELECT ticker, trade_date, adjusted_close, drawdown, "
+        "sum(CASE WHEN drawdown = 0 THEN 1 ELSE 0 END) OVER (PARTITION BY ticker ORDER BY trade_date "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS episode FROM m), "
+        "episodes AS (SELECT ticker, episode, min(trade_date) AS peak_date, min(drawdown) AS depth, "
+        "count(*) FILTER (WHERE drawdown < 0) AS underwater_rows FROM numbered GROUP BY ticker, episode)",
+    ),
     "daily_dividend_total": (
         "SELECT ticker, ex_date, sum(cash_dividend) AS cash, count(*) AS n_rows FROM dividends GROUP BY ticker, ex_date"
     ),
