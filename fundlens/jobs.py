@@ -139,6 +139,10 @@ def drawdown_episodes(spark, folder):
     return episodes.drawdown_episodes(_metrics(spark, folder))
 
 
+def dividend_calendar(spark, folder):
+    return reports.dividend_calendar(_t(spark, folder, "dividends"))
+
+
 # Reports over the selected period.
 
 def metrics_projection(spark, folder):
@@ -285,6 +289,10 @@ def ingest_report(spark, folder):
     return months.ingest_report(_t(spark, folder, "price_responses"))
 
 
+def stale_prices(spark, folder):
+    return months.stale_prices(_t(spark, folder, "price_responses"), _t(spark, folder, "prices"))
+
+
 def empty_month_cutoff(spark, folder):
     return months.empty_month_cutoff(_t(spark, folder, "price_responses"))
 

@@ -93,3 +93,34 @@ def apply_empty_month_cutoff(status: DataFrame) -> DataFrame:
 def empty_month_cutoff(price_responses: DataFrame) -> DataFrame:
     kept = apply_empty_month_cutoff(month_status(price_responses))
     return kept.select("ticker", "month", "valid_rows")
+
+
+def stale_prices(price_responses: DataFrame, prices: DataFrame) -> DataFrame:
+    """Tickers whose stored prices stop before their newest landed month with accepted rows.
+
+    A ticker's newest landed month is its latest month whose newest usable response has at
+    least one row that cleaning accepts. ``months_behind`` counts calendar months from the
+    month of the last stored trade date to that month; it is NULL for a ticker with no stored
+    prices at all. Tickers that are up to date are left out. Both sides are reduced to one
+    row per ticker before the join.
+    """
+    landed = (
+        month_status(price_responses)
+        .filter(F.col("valid_rows") > 0)
+        .groupBy("ticker")
+        .agg(F.max("month").alias("newest_landed_month"))
+    )
+    stored = (
+        prices.select(canonical_ticker(F.col("ticker")).alias("ticker"), "trade_date")
+        .groupBy("ticker")
+        .agg(F.max("trade_date").alias("last_trade_date"))
+    )
+    joined = landed.join(stored, "ticker", "left")
+
+    def month_number(c):
+        return F.year(c) * 12 + F.month(c)
+
+    behind = month_number(F.col("newest_landed_month")) - month_number(F.col("last_trade_date"))
+    return joined.select(
+        "ticker", "last_trade_date", "newest_landed_month", behind.cast("int").alias("months_behind")
+    ).filter(F.col("last_trade_date").isNull() | (F.col("months_behind") > 0))

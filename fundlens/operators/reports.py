@@ -164,3 +164,24 @@ def category_comparison(selected: DataFrame, funds: DataFrame) -> DataFrame:
         F.avg("sharpe").alias("sharpe"),
         F.avg("dividend_yield").alias("dividend_yield"),
     )
+
+
+def dividend_calendar(dividends: DataFrame) -> DataFrame:
+    """Each ticker's payment history: one row per stored dividend key, in ex-date order.
+
+    ``days_to_payment`` counts calendar days from the ex-date to the payable date;
+    ``days_since_previous`` counts them from the ticker's previous ex-date (NULL for its first
+    payment). Stored copies of a key collapse to one row (map-side, before the shuffle); the
+    window runs per ticker over one row per payment.
+    """
+    events = dividends.select("ticker", "ex_date", "record_date", "payable_date", "cash_dividend").distinct()
+    by_ex = Window.partitionBy("ticker").orderBy("ex_date")
+    return events.select(
+        "ticker",
+        "ex_date",
+        "record_date",
+        "payable_date",
+        "cash_dividend",
+        F.datediff("payable_date", "ex_date").alias("days_to_payment"),
+        F.datediff("ex_date", F.lag("ex_date").over(by_ex)).alias("days_since_previous"),
+    )

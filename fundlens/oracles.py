@@ -132,6 +132,12 @@ ORACLE_SQL: dict[str, str] = {
         "episodes AS (SELECT ticker, episode, min(trade_date) AS peak_date, min(drawdown) AS depth, "
         "count(*) FILTER (WHERE drawdown < 0) AS underwater_rows FROM numbered GROUP BY ticker, episode)",
     ),
+    "dividend_calendar": (
+        "SELECT ticker, ex_date, record_date, payable_date, cash_dividend, "
+        "CAST(payable_date - ex_date AS INTEGER) AS days_to_payment, "
+        "CAST(ex_date - lag(ex_date) OVER (PARTITION BY ticker ORDER BY ex_date) AS INTEGER) AS days_since_previous "
+        "FROM (SELECT DISTINCT ticker, ex_date, record_date, payable_date, cash_dividend FROM dividends)"
+    ),
     "daily_dividend_total": (
         "SELECT ticker, ex_date, sum(cash_dividend) AS cash, count(*) AS n_rows FROM dividends GROUP BY ticker, ex_date"
     ),

@@ -78,6 +78,27 @@ def test_month_status_cutoff_and_report(tables):
     assert kept == B.cutoff(status)
 
 
+def test_stale_prices(tables):
+    dfs, py = tables
+    newest = {}
+    for (ticker, month), v in B.month_status(py["price_responses"]).items():
+        if v[0] is not None and v[1] > 0:
+            newest[ticker] = max(newest.get(ticker, month), month)
+    last = {}
+    for r in py["prices"]:
+        t = B.canonical(r["ticker"])
+        last[t] = max(last.get(t, r["trade_date"]), r["trade_date"])
+    want = {}
+    for t, m in newest.items():
+        if t not in last:
+            want[t] = (None, m, None)
+        elif (m.year * 12 + m.month) - (last[t].year * 12 + last[t].month) > 0:
+            want[t] = (last[t], m, (m.year * 12 + m.month) - (last[t].year * 12 + last[t].month))
+    got = {r["ticker"]: (r["last_trade_date"], r["newest_landed_month"], r["months_behind"])
+           for r in _rows(months.stale_prices(dfs["price_responses"], dfs["prices"]))}
+    assert got == want
+
+
 def test_keyed_upsert(tables):
     dfs, py = tables
     batch = {}

@@ -5,7 +5,7 @@ import pytest
 from fundlens import schemas
 from fundlens.operators import reports as Rp
 from fundlens.operators.universe import attach_category, select_universe
-from helpers import approx, d
+from helpers import approx, d, dividends_df
 
 
 def metrics_rows(spark, rows):
@@ -101,3 +101,13 @@ def test_select_universe(spark):
     assert got[:3] == [("bond", 1, "S5", None), ("bond", 2, "S6", None), ("bond", 3, "S7", "K")]
     mc = [g for g in got if g[0] == "market_cap"]
     assert [g[2] for g in mc] == ["S1", "S2", "T01", "T02", "T03"]
+
+
+def test_dividend_calendar_collapses_copies_and_spaces_payments(spark):
+    dv = dividends_df(spark, [("A", "2024-01-15", 0.5), ("A", "2024-01-15", 0.5), ("A", "2024-07-15", 0.6),
+                              ("B", "2024-03-01", None)])
+    rows = {(r.ticker, r.ex_date.isoformat()): r for r in Rp.dividend_calendar(dv).collect()}
+    assert set(rows) == {("A", "2024-01-15"), ("A", "2024-07-15"), ("B", "2024-03-01")}
+    assert rows[("A", "2024-01-15")].days_since_previous is None
+    assert rows[("A", "2024-07-15")].days_since_previous == 182
+    assert rows[("A", "2024-07-15")].days_to_payment == 0 and rows[("B", "2024-03-01")].cash_dividend is None
