@@ -1,9 +1,14 @@
 import datetime as dt
+import os
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from fundlens.functions import canonical_ticker, parse_count, parse_decimal, parse_dividend_date, parse_price_date
+from fundlens.operators import cleaning, months
+from fundlens.params import PRICE_ROW_CELLS
+from fundlens.sources import responses as R
+from fundlens.sources.tables import read_named
 
 
 def _one(spark, values, *exprs):
@@ -57,3 +62,21 @@ def test_canonical_ticker_is_idempotent(spark):
     assert got["　0070　"] == "0070"
     assert got["00 50"] == "00 50"
     assert all(r.c == r.cc for r in rows)
+
+
+def _optimized(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_each_landed_body_is_parsed_once(spark, data_dir):
+    resp = read_named(spark, os.path.join(data_dir, "sf0.001"), "price_responses")
+    rows = R.landed_rows(resp, PRICE_ROW_CELLS, ["ticker", "fetched_at"])
+    plan = _optimized(rows)
+    assert plan.count("parseJson") == 1, plan
+    assert plan.count("ArrayType(StringType") == 1, plan
+    # The month status reads the replies once and parses them once before its aggregate;
+    # only the winners' bodies are parsed again.
+    status = _optimized(months.month_status(resp))
+    assert status.count("Relation [") == 1, status
+    assert status.count("parseJson") == 2, status
+    assert _optimized(cleaning.clean_prices(resp)).count("parseJson") == 1
