@@ -246,3 +246,32 @@ def series_metrics(prices, dividends, threshold=0.25, adjust_dividends=False):
         for day, _ in rows:
             out[(t, day)]["mdd"] = worst
     return out
+
+
+def drawdown_episodes(series):
+    """Episodes from the per-day metrics of ``series_metrics``, walking each ticker in order."""
+    by_ticker = defaultdict(list)
+    for (t, day), m in series.items():
+        by_ticker[t].append((day, m["adjusted_close"], m["drawdown"]))
+    out = {}
+    for t, rows in by_ticker.items():
+        rows.sort()
+        episodes = []
+        for row in rows:
+            if row[2] == 0:
+                episodes.append([row])
+            elif episodes:
+                episodes[-1].append(row)
+        for i, ep in enumerate(episodes):
+            known = [r for r in ep if r[2] is not None]
+            trough = min(known, key=lambda r: (r[2], r[0]))
+            if trough[2] >= 0:
+                continue
+            recovery = episodes[i + 1][0][0] if i + 1 < len(episodes) else None
+            out[(t, ep[0][0])] = {
+                "peak_close": ep[0][1], "trough_date": trough[0], "trough_close": trough[1], "depth": trough[2],
+                "recovery_date": recovery, "days_to_trough": (trough[0] - ep[0][0]).days,
+                "days_to_recovery": None if recovery is None else (recovery - ep[0][0]).days,
+                "underwater_rows": sum(1 for r in known if r[2] < 0),
+            }
+    return out

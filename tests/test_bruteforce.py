@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 import bruteforce as B
-from fundlens.operators import cleaning, months
+from fundlens.operators import cleaning, episodes, months
 from fundlens.operators import metrics as M
 from fundlens.plans import ingest
 from fundlens.sources import responses as R
@@ -128,3 +128,18 @@ def test_metrics(tables, adjust):
                 assert v is None and g is None, (k, c, g, v)
             else:
                 assert abs(float(g) - v) <= 1e-6 * max(1.0, abs(v)), (k, c, g, v)
+
+
+def test_drawdown_episodes(tables):
+    dfs, py = tables
+    want = B.drawdown_episodes(B.series_metrics(py["prices"], py["dividends"]))
+    m = M.daily_metrics(dfs["prices"], dfs["dividends"])
+    got = {(r["ticker"], r["peak_date"]): r for r in _rows(episodes.drawdown_episodes(m))}
+    assert set(got) == set(want)
+    for k, w in want.items():
+        for c, v in w.items():
+            g = got[k][c]
+            if isinstance(v, float):
+                assert abs(float(g) - v) <= 1e-6 * max(1.0, abs(v)), (k, c, g, v)
+            else:
+                assert g == v, (k, c, g, v)
