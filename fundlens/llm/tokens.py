@@ -26,6 +26,8 @@ _PIECE = re.compile(
     rf" ?[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[.,;:!?{_S}]|\Z)| ?[^{_S}]+|[{_S}]+(?![^{_S}])|[{_S}]+"
 )
 _SPACES = re.compile(rf"[{_S}]+\Z")
+#: The same without white space, for tokenizers that drop it.
+WORD_PIECE = re.compile(rf"[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[.,;:!?{_S}]|\Z)|[^{_S}]+")
 
 ID = np.dtype("<u4")
 
