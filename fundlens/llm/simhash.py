@@ -29,7 +29,7 @@ _UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz
 #: Most distinct fingerprints that the tree is fitted on; all of them are then put through it.
 SAMPLE = 50_000
 #: Fingerprints that a leaf should hold, and that one task compares with each other.
-LEAF = 4_000
+LEAF = 16_000
 
 
 def fingerprint(text: str, words: int = 3) -> int:
@@ -66,18 +66,18 @@ class VantageTree:
         self.root = self._grown(sample, max(1.0, total / max(1, len(sample))), leaf, np.random.default_rng(0))
 
     def _grown(self, points: np.ndarray, weight: float, leaf: int, rng: np.random.Generator):
-        if len(points) * weight > leaf and len(points) >= 8:
+        if len(points) * weight > leaf and len(points) >= 16:
             best = None
-            for vantage in rng.choice(points, 8):
+            for vantage in rng.choice(points, 32):
                 far = np.bitwise_count(points ^ vantage).astype(np.int64)
-                radius = int(np.median(far))
-                inner, copied = int((far <= radius).sum()), int(((far <= radius) & (far > radius - self.reach)).sum())
-                # The work left to do is the sum of the squares of both sides.
-                cost = inner**2 + (len(points) - inner + copied) ** 2
-                if best is None or cost < best[0]:
-                    best = cost, vantage, radius, far
+                inner = np.cumsum(np.bincount(far, minlength=65))
+                outer = len(points) - np.append(np.zeros(self.reach, np.int64), inner)[:65]
+                cost = inner.astype(float) ** 2 + outer.astype(float) ** 2  # pairs left to compare
+                radius = int(np.argmin(cost))
+                if best is None or cost[radius] < best[0]:
+                    best = cost[radius], vantage, radius, far
             cost, vantage, radius, far = best
-            if cost < 0.9 * len(points) ** 2:
+            if cost < 0.95 * len(points) ** 2:
                 sides = points[far <= radius], points[far > radius - self.reach]
                 return vantage, radius, *(self._grown(s, weight, leaf, rng) for s in sides)
         self.leaves += 1

@@ -38,12 +38,15 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _whole(text: str) -> np.ndarray:
+    digest = hashlib.sha256(text.encode("utf-8", "surrogatepass")).hexdigest()
+    return np.array([int(digest[:DIGITS], 16)] if text else [], np.uint32)
+
+
 def anchors(text: str) -> np.ndarray:
-    """Hashes of the text's closed syncmers, in order; of the whole text when it is shorter than ``K``."""
-    if not text:
-        return np.zeros(0, np.uint32)
+    """Hashes of the text's closed syncmers, in order; of the whole text when it is too short for any."""
     if len(text) < K:
-        return np.array([int(hashlib.sha256(text.encode("utf-8", "surrogatepass")).hexdigest()[:DIGITS], 16)], np.uint32)
+        return _whole(text)
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
     inner = np.zeros(len(codes) - S + 1, np.uint64)
     for i in range(S):
@@ -53,12 +56,16 @@ def anchors(text: str) -> np.ndarray:
     width = K - S + 1
     least = _least(inner, width)
     places = np.flatnonzero((inner[: len(least)] == least) | (inner[width - 1 :] == least))
+    if not len(places):
+        return _whole(text)
     whole = np.zeros(len(places), np.uint64)
     for i in range(0, width, S):
         whole = (whole ^ inner[places + i]) * np.uint64(0x9E3779B97F4A7C15)
         whole ^= whole >> np.uint64(31)
     whole = (whole ^ inner[places + width - 1]) * np.uint64(0x94D049BB133111EB)
-    return (whole >> np.uint64(64 - 4 * DIGITS)).astype(np.uint32)
+    # One character over and over makes every place an anchor; such a run counts as one.
+    new = np.append(True, (whole[1:] != whole[:-1]) | (np.diff(places) > 1))
+    return (whole[new] >> np.uint64(64 - 4 * DIGITS)).astype(np.uint32)
 
 
 def written(fingerprint: np.ndarray) -> str:
