@@ -73,7 +73,7 @@ def _packed(batches: Iterator[pa.RecordBatch], path: str, size: int, most: int,
     for batch in batches:
         keys = batch.column(0).to_pylist()
         for first, texts in text_chunks(batch.column(1).to_pylist()):
-            for doc, ids in zip(keys[first:], encode(texts), strict=False):
+            for doc, ids in zip(keys[first:], map(encode, texts), strict=False):
                 ids += end
                 total = len(ids) // ID.itemsize
                 for at in range(0, len(ids), width):

@@ -110,7 +110,7 @@ def _written(batches: Iterator[pa.RecordBatch], folder: str, path: str, end_id:
                 system.create_dir(root, recursive=True)
                 out = system.open_output_stream(f"{root}/{name}")
                 out.write(MAGIC + bytes([width.itemsize]))
-            for doc, ids in zip(keys[first:], encoder.encode(texts), strict=False):
+            for doc, ids in zip(keys[first:], map(encoder.encode, texts), strict=False):
                 ids = np.append(np.frombuffer(ids, ID), ID.type(end_id)).astype(width)
                 copy = copy + 1 if before and doc == last else 0
                 out.write(ids.tobytes())

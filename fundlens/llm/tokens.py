@@ -25,15 +25,14 @@ _S = (
 _PIECE = re.compile(
     rf" ?[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[.,;:!?{_S}]|\Z)| ?[^{_S}]+|[{_S}]+(?![^{_S}])|[{_S}]+"
 )
-_SPACES = re.compile(rf"[{_S}]+\Z")
 #: The same without white space, for tokenizers that drop it.
 WORD_PIECE = re.compile(rf"[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[.,;:!?{_S}]|\Z)|[^{_S}]+")
 
 ID = np.dtype("<u4")
 
 
-class PieceEncoder:
-    """Ids of whole texts as little-endian unsigned 32-bit integers."""
+class PieceEncoder(dict):
+    """Ids of whole texts as little-endian unsigned 32-bit integers; a mapping of the known pieces."""
 
     #: Pieces remembered by one worker; past it the memory starts afresh.
     MAX_PIECES = 600_000
@@ -41,37 +40,28 @@ class PieceEncoder:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.newline = self._whole("\n")
-        self.known: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, ID).tobytes()
 
-    def _learn(self, pieces: set[str]) -> None:
-        spaces = {p for p in pieces if _SPACES.match(p)}
-        for p in spaces:
-            self.known[p] = self._whole(p)
-        words = list(pieces - spaces)
-        for i in range(0, len(words), 20_000):
-            part = words[i : i + 20_000]
-            raw = self._whole("\n".join(part) + "\n")
-            ends = np.flatnonzero(np.frombuffer(raw, ID) == np.frombuffer(self.newline, ID)[0]) * ID.itemsize
-            starts = np.concatenate([[0], ends[:-1] + ID.itemsize])
-            self.known.update({w: raw[a:b] for w, a, b in zip(part, starts.tolist(), ends.tolist(), strict=True)})
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        whole = {i for s in self.special for i, t in enumerate(texts) if s in t}
-        split = [[] if i in whole else _PIECE.findall(t) for i, t in enumerate(texts)]
-        if len(self.known) > self.MAX_PIECES:
-            self.known.clear()
-        new = set().union(*split).difference(self.known)
-        if new:
-            self._learn(new)
-        get = self.known.__getitem__
-        return [self._whole(texts[i]) if i in whole else b"".join(map(get, p)) for i, p in enumerate(split)]
+    def __missing__(self, piece: str) -> bytes:
+        if piece.isascii() and piece.lstrip(" ").isalpha():
+            # One word of plain letters: only its space has another sign in the vocabulary.
+            ids = self[piece] = np.array([t.id for t in self.model.tokenize(piece.replace(" ", "Ġ"))], ID).tobytes()
+        else:
+            ids = self[piece] = self._whole(piece)
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        if any(s in text for s in self.special):
+            return self._whole(text)
+        if len(self) > self.MAX_PIECES:
+            self.clear()
+        return b"".join(map(self.__getitem__, _PIECE.findall(text)))
 
 
 @functools.lru_cache(maxsize=2)

@@ -20,8 +20,9 @@ def test_each_document_meets_the_next(spark, data_dir):
         assert got[i].n_chars == len(t) and got[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
         assert got[i].fingerprint == syncmers.written(syncmers.anchors(t)) and got[i].edited_fingerprint == syncmers.written(syncmers.anchors(edited))
         assert got[i].near_next == syncmers.likeness(syncmers.anchors(t), syncmers.anchors(following))
-        if len(set(t)) > 10 and len(t) > 1000 and edited != t:
-            assert 0.5 < got[i].near_edited < 0.9
+        assert got[i].near_edited == syncmers.likeness(syncmers.anchors(t), syncmers.anchors(edited))
+    plain = [got[i].near_edited for i, t in enumerate(texts) if len(t or "") > 1000 and len(set(t.split())) > len(t) / 12]
+    assert len(plain) > 20 and 0.6 < np.median(plain) < 0.75 and min(plain) > 0.4
 
 
 def test_anchors_depend_on_their_own_characters_alone():
