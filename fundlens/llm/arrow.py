@@ -6,7 +6,7 @@ import os
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from fundlens.session import run_dir
 
@@ -52,6 +52,14 @@ def shared_run_uri(spark: SparkSession, prefix: str) -> str:
     return folder if "://" in folder else "file://" + os.path.abspath(folder)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` cut from its history by checkpoint(), in the shared folder also where none is set yet."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_run_uri(df.sparkSession, "checkpoints"))
+    return df.checkpoint()
+
+
 def open_folder(uri: str):
     """The file system of ``uri`` and the path within it."""
     from pyarrow import fs

@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundlens.llm.arrow import checkpointed
+
 
 def labels_of_links(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """``labels`` (each member's smallest fellow member) after linking members ``a`` and ``b``."""
@@ -32,7 +34,7 @@ def smallest_members(links: DataFrame) -> DataFrame:
     links = links.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     before = None
     while True:
-        links = _hooked(_hooked(links, larger=True), larger=False).checkpoint()
+        links = checkpointed(_hooked(_hooked(links, larger=True), larger=False))
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             break

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.llm.arrow import text_chunks
+from fundlens.llm.arrow import checkpointed, text_chunks
 from fundlens.llm.components import labels_of_links, smallest_members
 
 _WORDS = re.compile("[^ \t-\r]+")
@@ -148,10 +148,9 @@ def fingerprint_links(prints: DataFrame, reach: int) -> DataFrame:
 
 def _groups(docs: DataFrame, words: int, reach: int) -> tuple[DataFrame, DataFrame]:
     """Fingerprints of the rows, and each distinct fingerprint's smallest ids: own and group's."""
-    spark = docs.sparkSession
-    rows = with_fingerprint(docs.select("doc_id", "text"), words).select(F.col("row.doc_id").cast("long").alias("doc_id"), "print").checkpoint()
+    rows = checkpointed(with_fingerprint(docs.select("doc_id", "text"), words).select(F.col("row.doc_id").cast("long").alias("doc_id"), "print"))
     prints = rows.groupBy("print").agg(F.min("doc_id").alias("own"))
-    groups = smallest_members(fingerprint_links(prints.select("print"), reach).checkpoint())
+    groups = smallest_members(checkpointed(fingerprint_links(prints.select("print"), reach)))
     members = prints.join(groups, prints["print"] == groups["node"], "left").select(
         "print", "own", F.coalesce("group", "print").alias("group"))
     least = members.groupBy("group").agg(F.min(F.struct(F.col("own").isNull().alias("no"), "own", "print")).alias("first"))
