@@ -115,7 +115,9 @@ def trailing_dividend_yield(spark, folder):
 
 
 def daily_metrics(spark, folder):
-    return _metrics(spark, folder)
+    """The metric history, after writing the adjusted close back and materializing the metrics."""
+    store, (prices, dividends) = _store(spark), _pd(spark, folder)
+    return nightly.run_metrics(store, nightly.run_write_back(store, prices, dividends), dividends)
 
 
 def daily_metrics_adjusted_dividends(spark, folder):
@@ -132,7 +134,7 @@ def latest_snapshot(spark, folder):
 
 
 def latest_total_return(spark, folder):
-    return M.latest_snapshot(_metrics(spark, folder)).select("ticker", "trade_date", "total_return", "tri_total_return")
+    return M.latest_snapshot(M.metric_columns(*_pd(spark, folder), "total_return", "tri_total_return"))
 
 
 def drawdown_episodes(spark, folder):
@@ -369,8 +371,7 @@ def publish_views(spark, folder):
 
 
 def publish_snapshot_table(spark, folder):
-    snap = publish.publish_snapshot_table(spark, _store(spark), _metrics(spark, folder))
-    return snap.select("ticker", "trade_date", "adjusted_close", "tri_total_return", "mdd")
+    return publish.publish_snapshot_table(spark, _store(spark), _metrics(spark, folder))
 
 
 def publish_analytics(spark, folder):

@@ -129,18 +129,24 @@ def normalize_number_columns(price_rows: DataFrame) -> DataFrame:
 
 
 def recover_cash(cells: Column) -> Column:
-    """Cash of a dividend row: cell 5 when numeric, else the first later decimal-looking cell."""
+    """Cash of a dividend row: cell 5 when numeric, else the first later decimal-looking cell.
+
+    A number in cell 5 that the stored type can't hold gives NULL, not a later cell.
+    """
     fifth = strip_number(cell(cells, 5))
     later = F.filter(
         F.slice(cells, 7, F.greatest(F.size(cells), F.lit(1))),
         lambda c: strip_number(c).rlike(_LATER_CASH) & (F.length(strip_number(c)) <= _LATER_CASH_MAX_LEN),
     )
-    return F.coalesce(fifth.try_cast("decimal(12,4)"), strip_number(F.get(later, 0)).try_cast("decimal(12,4)"))
+    return F.when(fifth.try_cast("decimal(38,10)").isNotNull(), fifth.try_cast("decimal(12,4)")).otherwise(
+        strip_number(F.get(later, 0)).try_cast("decimal(12,4)")
+    )
 
 
 def dividend_rows(dividend_responses: DataFrame) -> DataFrame:
     """Exploded dividend rows of usable responses, each landed reply counted once."""
-    return R.landed_rows(R.distinct_replies(dividend_responses), params.DIVIDEND_ROW_CELLS, ["ticker", "fetched_at"])
+    told_apart = R.distinct_replies(dividend_responses).withColumn("reply", F.struct("ticker", F.sha2("body", 256).alias("digest")))
+    return R.landed_rows(told_apart, params.DIVIDEND_ROW_CELLS, ["ticker", "fetched_at", "reply"])
 
 
 def recover_dividend_cash(dividend_responses: DataFrame) -> DataFrame:
@@ -153,12 +159,12 @@ def clean_dividends(dividend_responses: DataFrame, keep_landed: bool = False) ->
     rows = dividend_rows(dividend_responses)
     c = F.col("cells")
     staged = rows.select(
-        "ticker", "fetched_at", "landed_at", "pos", "cells",
+        "ticker", "fetched_at", "landed_at", "reply", "pos", "cells",
         *[date_parts(cell(c, i)).alias(f"_parts{i}") for i in (2, 3, 4)],
     )
     typed = typed_then_filtered(
         staged,
-        ["ticker", "fetched_at", "landed_at", "pos"],
+        ["ticker", "fetched_at", "landed_at", "reply", "pos"],
         [
             cell(c, 1).alias("short_name"),
             date_from_parts(F.col("_parts2"), "dividend").alias("ex_date"),
@@ -178,22 +184,25 @@ def clean_dividends(dividend_responses: DataFrame, keep_landed: bool = False) ->
         F.coalesce("payable_date", "ex_date").alias("payable_date"),
         "cash_dividend",
         "landed_at",
+        "reply",
     )
-    return out if keep_landed else out.drop("landed_at")
+    return out if keep_landed else out.drop("landed_at", "reply")
 
 
 def merge_same_day_dividends(dividend_responses: DataFrame, keep_landed: bool = False) -> DataFrame:
     """Within one response, add up events that share an ex-date; name and dates of the first row.
 
     Identical rows inside a reply are separate real payments and are added; a reply that
-    landed twice is one response and is merged once. Nothing is merged across responses.
+    landed twice is one response and is merged once. Nothing is merged across responses:
+    where one request landed in several different replies, the last to land is taken.
     """
     events = clean_dividends(dividend_responses, keep_landed=True)
-    merged = events.groupBy("ticker", "fetched_at", "ex_date").agg(
+    replies = events.groupBy("ticker", "fetched_at", "ex_date", "landed_at", "reply").agg(
         F.sum("cash_dividend").cast("decimal(12,4)").alias("cash_dividend"),
         F.min_by(F.struct("short_name", "record_date", "payable_date"), "pos").alias("first"),
-        F.max("landed_at").alias("landed_at"),
     )
+    last = F.max(F.struct("landed_at", "reply", "cash_dividend", "first")).alias("last")
+    merged = replies.groupBy("ticker", "fetched_at", "ex_date").agg(last).select("ticker", "fetched_at", "ex_date", "last.*")
     out = merged.select(
         "ticker", "fetched_at", "ex_date", "first.short_name", "first.record_date", "first.payable_date",
         "cash_dividend", "landed_at",
@@ -209,12 +218,9 @@ def latest_bar(price_responses: DataFrame, as_of=params.AS_OF) -> DataFrame:
     last element does not pass the cleaning contributes no row.
     """
     month = F.trunc(F.lit(as_of).cast("date"), "month")
-    usable = R.usable_responses(price_responses).filter(F.col("month") == month)
-    data = R.data_elements(F.col("body"))
-    nonempty = usable.filter(F.coalesce(F.size(data) > 0, F.lit(False)))
-    newest = nonempty.groupBy("ticker").agg(F.max(F.struct("fetched_at", "landed_at", "body")).alias("w"))
-    last = newest.select(
-        "ticker", R.element_cells(F.try_element_at(R.data_elements(F.col("w.body")), F.lit(-1))).alias("cells")
-    )
+    replies = R.with_canonical_ticker(price_responses).filter((F.col("month") == month) & F.col("ok"))
+    filled = replies.select("ticker", "fetched_at", "landed_at", "body", R.data_elements(F.col("body")).alias("data")).filter(F.size("data") > 0)
+    cells = R.element_cells(F.element_at("data", -1))
+    last = filled.groupBy("ticker").agg(F.max_by(cells, F.struct("fetched_at", "landed_at", "body")).alias("cells"))
     last = last.filter(F.coalesce(F.size("cells") >= params.PRICE_ROW_CELLS, F.lit(False)))
     return type_price_rows(last, ["ticker"]).select(*PRICE_COLUMNS)

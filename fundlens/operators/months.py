@@ -102,14 +102,17 @@ def stale_prices(price_responses: DataFrame, prices: DataFrame) -> DataFrame:
     least one row that cleaning accepts. ``months_behind`` counts calendar months from the
     month of the last stored trade date to that month; it is NULL for a ticker with no stored
     prices at all. Tickers that are up to date are left out. Both sides are reduced to one
-    row per ticker before the join.
+    row per ticker before the join. ``stopped`` tells whether the empty-month rule drops the
+    newest landed month: ingestion then leaves it out on purpose, and no rerun will fill it.
     """
-    landed = (
-        month_status(price_responses)
+    landed = month_status(price_responses).filter(F.col("valid_rows") > 0).groupBy("ticker").agg(F.max("month").alias("newest_landed_month"))
+    kept = (
+        empty_month_cutoff(price_responses)
         .filter(F.col("valid_rows") > 0)
         .groupBy("ticker")
-        .agg(F.max("month").alias("newest_landed_month"))
+        .agg(F.max("month").alias("newest_kept_month"))
     )
+    landed = landed.join(kept, "ticker", "left")
     stored = (
         prices.select(canonical_ticker(F.col("ticker")).alias("ticker"), "trade_date")
         .groupBy("ticker")
@@ -122,5 +125,6 @@ def stale_prices(price_responses: DataFrame, prices: DataFrame) -> DataFrame:
 
     behind = month_number(F.col("newest_landed_month")) - month_number(F.col("last_trade_date"))
     return joined.select(
-        "ticker", "last_trade_date", "newest_landed_month", behind.cast("int").alias("months_behind")
+        "ticker", "last_trade_date", "newest_landed_month", behind.cast("int").alias("months_behind"),
+        (~F.col("newest_landed_month").eqNullSafe(F.col("newest_kept_month"))).alias("stopped"),
     ).filter(F.col("last_trade_date").isNull() | (F.col("months_behind") > 0))

@@ -1,9 +1,8 @@
 """Independent DuckDB statements of what jobs return, used to cross-check the Spark jobs.
 
-Each statement reads the tables as views named after them (``prices``, ``dividends``,
-``funds``). The metric series and the period measures are written once, in
-``operators/daily_metrics.sql`` and ``operators/period_measures.sql``; the per-job statements
-select from them. Only jobs whose result SQL can state plainly have an entry.
+``TABLE_SQL`` reads the tables as views named after them (``prices``, ``dividends``, ``funds``).
+``REPORT_SQL`` states the reports over a further view ``m``, the daily metric series. Only jobs
+whose result SQL can state plainly have an entry.
 """
 
 from __future__ import annotations
@@ -17,7 +16,6 @@ def _read(name: str) -> str:
     return (files("fundlens.operators") / f"{name}.sql").read_text()
 
 
-DAILY_METRICS_SQL = _read("daily_metrics")
 PERIOD_MEASURES_SQL = _read("period_measures")
 
 _SELECTED = (
@@ -38,14 +36,13 @@ _REPORTING = (
 
 def over_series(select: str, views: str = "") -> str:
     """``select`` over ``m``, the full daily metric series, and any further ``views`` on it."""
-    more = f", {views}" if views else ""
-    return f"WITH m AS ({DAILY_METRICS_SQL}\n){more}\n{select}"
+    return f"WITH {views}\n{select}" if views else select
 
 
 def over_selection(select: str) -> str:
     """``select`` over ``selected`` (the default period) and ``pm`` (its period measures)."""
     return (
-        f"WITH m AS ({DAILY_METRICS_SQL}\n), selected AS ({_SELECTED}), pm AS ({PERIOD_MEASURES_SQL}\n)\n{select}"
+        f"WITH selected AS ({_SELECTED}), pm AS ({PERIOD_MEASURES_SQL}\n)\n{select}"
     )
 
 
@@ -53,23 +50,7 @@ def _fund_labels() -> str:
     return f"SELECT {_FUND_TICKER} AS fund_ticker, name, {_CATEGORY} AS category FROM funds"
 
 
-ORACLE_SQL: dict[str, str] = {
-    "flag_ex_dividend": over_series("SELECT ticker, trade_date, is_div FROM m"),
-    "detect_splits": over_series("SELECT ticker, trade_date, ratio, is_split FROM m"),
-    "adjusted_close": over_series("SELECT ticker, trade_date, factor, adjusted_close FROM m"),
-    "attach_daily_dividend": over_series("SELECT ticker, trade_date, cash_div_today FROM m"),
-    "trailing_dividend_12m": over_series("SELECT ticker, trade_date, dividend_12m FROM m"),
-    "daily_price_return": over_series("SELECT ticker, trade_date, daily_return FROM m"),
-    "daily_total_return": over_series("SELECT ticker, trade_date, daily_return_tri FROM m"),
-    "cumulative_price_return": over_series("SELECT ticker, trade_date, total_return FROM m"),
-    "cumulative_total_return": over_series("SELECT ticker, trade_date, tri_total_return FROM m"),
-    "drawdown": over_series("SELECT ticker, trade_date, drawdown FROM m"),
-    "max_drawdown": over_series("SELECT ticker, trade_date, mdd FROM m"),
-    "rolling_return_stats": over_series("SELECT ticker, trade_date, cnt252, mu252, sd252 FROM m"),
-    "rolling_volatility": over_series("SELECT ticker, trade_date, vol_252 FROM m"),
-    "rolling_sharpe": over_series("SELECT ticker, trade_date, sharpe_252d FROM m"),
-    "trailing_dividend_yield": over_series("SELECT ticker, trade_date, dividend_yield_12m FROM m"),
-    "daily_metrics": over_series(f"SELECT {_METRICS} FROM m"),
+REPORT_SQL: dict[str, str] = {
     "metrics_projection": over_series(f"SELECT {_REPORTING} FROM m"),
     "latest_snapshot": over_series(
         f"SELECT {', '.join('m.' + c.strip() for c in _METRICS.split(','))} FROM m "
@@ -132,6 +113,9 @@ ORACLE_SQL: dict[str, str] = {
         "episodes AS (SELECT ticker, episode, min(trade_date) AS peak_date, min(drawdown) AS depth, "
         "count(*) FILTER (WHERE drawdown < 0) AS underwater_rows FROM numbered GROUP BY ticker, episode)",
     ),
+}
+
+TABLE_SQL: dict[str, str] = {
     "dividend_calendar": (
         "SELECT ticker, ex_date, record_date, payable_date, cash_dividend, "
         "CAST(payable_date - ex_date AS INTEGER) AS days_to_payment, "

@@ -33,8 +33,9 @@ def build_session(master: str | None = None, app_name: str = "fundlens", **conf:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for written state: ``spark.checkpoint.dir`` when set.
 
-    Falls back to the checkpoint directory of the SparkContext, then to the warehouse
-    directory. Never a machine-local temporary folder.
+    Falls back to the checkpoint directory of the SparkContext. A session on one machine may
+    do without either and use its warehouse; on a cluster that folder might be machine-local,
+    so a missing setting is an error there.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -42,6 +43,8 @@ def shared_dir(spark: SparkSession) -> str:
     sc_dir = spark.sparkContext.getCheckpointDir()
     if sc_dir:
         return sc_dir
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return spark.conf.get("spark.sql.warehouse.dir")
 
 

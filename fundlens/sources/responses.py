@@ -1,14 +1,14 @@
 """Landed exchange responses: usability, deduplication and explosion into positional rows.
 
 A landed response row is ``(ticker, month, fetched_at, ok, body, landed_at)``. A response is
-*usable* when ``ok`` is true and ``body`` parses as a JSON object; everything else is a failed
-request. Bodies are parsed once into a ``VARIANT`` with ``try_parse_json``, and the ``data``
-member is read as an array of variants so that one malformed element never drops its
-neighbours.
-
-Identity of a response is ``(canonical ticker, month, fetched_at)``: one request. Exact copies
-(about 1% land twice) collapse onto it; where copies differ, the later ``landed_at`` and then
-the greater body win, the same tie rule used to pick the newest response of a month.
+*usable* when ``ok`` is true and ``body`` is one JSON object and nothing else; everything else
+is a failed request. Bodies are parsed once with ``from_json``, which has no size limit of its
+own, and the ``data`` member is read as an array of variants so that one malformed element
+never drops its neighbours.
+
+A response is one distinct landed row. Exact copies (about 1% land twice) count once. Where
+one request landed with different bodies or times, the later ``landed_at`` and then the
+greater body win, the same tie rule used to pick the newest response of a month.
 """
 
 from __future__ import annotations
@@ -22,17 +22,25 @@ from pyspark.sql import types as T
 from fundlens import params, schemas
 from fundlens.functions import canonical_ticker, strip_spaces
 
-_OBJECT_TEXT = r"^[\s\x{FEFF}]*\{"
+_BODY = "array<struct<data: array<variant>, end: boolean>>"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parsed_body(body: Column) -> Column:
-    """The body as a VARIANT, or NULL when it is not valid JSON."""
-    return F.try_parse_json(body)
+    """The body as a struct with its ``data``, or NULL when it is not a JSON object.
+
+    The parser stops after the first complete value, so text behind the object would go
+    unseen. The body is therefore read as the first of two elements of an array: only when
+    the second, an end mark, is found in its place was the body one object by itself.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), body, F.lit(',{"end":true}]')), _BODY, _STRICT)
+    whole = F.filter(F.array(wrapped), lambda w: (F.size(w) == 2) & F.get(w, F.lit(0)).isNotNull() & F.get(w, F.lit(1))["end"])
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))
 
 
 def is_usable(ok: Column, body: Column) -> Column:
     """True when the request succeeded and the body is a JSON object."""
-    return F.coalesce(ok, F.lit(False)) & body.rlike(_OBJECT_TEXT) & parsed_body(body).isNotNull()
+    return F.coalesce(ok, F.lit(False)) & parsed_body(body).isNotNull()
 
 
 def failure_reason(ok: Column, body: Column) -> Column:
@@ -51,7 +59,7 @@ def data_elements(body: Column) -> Column:
 
 def variant_data(parsed: Column) -> Column:
     """``data`` of an already parsed body."""
-    return F.try_variant_get(parsed, "$.data", "array<variant>")
+    return parsed["data"]
 
 
 def element_cells(element: Column) -> Column:
@@ -119,9 +127,7 @@ def landed_rows(responses: DataFrame, min_cells: int, keep: list[str]) -> DataFr
     r = with_canonical_ticker(responses).select(
         *keep,
         "landed_at",
-        F.when(
-            F.coalesce(F.col("ok"), F.lit(False)) & F.col("body").rlike(_OBJECT_TEXT), parsed_body(F.col("body"))
-        ).alias("parsed"),
+        F.when(F.coalesce(F.col("ok"), F.lit(False)), parsed_body(F.col("body"))).alias("parsed"),
     )
     # Unusable bodies give a NULL array, which posexplode turns into no rows, so no filter on
     # the parsed body is needed (one would be pushed below the parse and parse each body

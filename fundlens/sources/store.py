@@ -2,35 +2,28 @@
 
 Plain Parquet has no transactions, and overwriting a path that the same job reads deletes
 its input. Each write therefore lands in a fresh folder ``<root>/<table>/<token>``; only after
-Spark has committed it is one entry added to the version log ``<root>/versions`` (a Parquet
-dataset in which every entry is its own folder, so writers never share one). A version lists the folders that make up the table: ``replace`` lists the new
-folder alone, ``append`` the previous folders plus the new one. Readers take the newest logged
-version, so they see the old table or the new one, never a mix.
-
-Writers commit optimistically: the version number is the previous one plus one, and when two
-writers log the same number for a table, the one with the smaller token keeps it and the other
-raises ``ConcurrentWriteError``. Nothing is ever deleted.
+Spark has committed it does a small file ``<root>/versions/<table>/<number>`` list the folders
+that make up the new version: ``replace`` lists the new folder alone, ``append`` the previous
+folders plus the new one. Readers take the highest number, so they see the old table or the new
+one, never a mix.
+
+Writers commit optimistically. A store remembers which version of a table it read last, and a
+write creates the file of the next number; when that exists already, another writer was first
+and ``ConcurrentWriteError`` is raised, so no update is lost. Nothing is ever deleted.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import uuid
+from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-LOG_SCHEMA = T.StructType([
-    T.StructField("table", T.StringType()),
-    T.StructField("version", T.LongType()),
-    T.StructField("paths", T.ArrayType(T.StringType())),
-    T.StructField("token", T.StringType()),
-    T.StructField("written_at", T.TimestampType()),
-])
-
 MODES = ("replace", "append")
 
 
@@ -38,34 +31,56 @@ class ConcurrentWriteError(RuntimeError):
     """Another writer committed the same version of a table first."""
 
 
+@dataclass
+class Version:
+    """A committed version of a table: its number and the folders that hold its rows."""
+
+    version: int
+    paths: list[str]
+
+
 class TableStore:
     """Versioned Parquet tables under ``root`` (a folder on the cluster's shared file system)."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.log_path = os.path.join(root, "versions")
+        self._seen: dict[str, int] = {}
 
-    def _log(self) -> DataFrame | None:
-        try:
-            return (
-                self.spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(self.log_path)
-            )
-        except AnalysisException:
-            return None
+    def _path(self, *parts: str):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(os.path.join(self.root, "versions", *parts))
+        return path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def current(self, table: str):
-        """The newest committed version row of ``table``, or None."""
-        log = self._log()
-        if log is None:
+    def current(self, table: str) -> Version | None:
+        """The newest committed version of ``table``, or None."""
+        folder, fs = self._path(table)
+        if not fs.exists(folder):
             return None
-        rows = (
-            log.filter(F.col("table") == table)
-            .orderBy(F.col("version").desc(), F.col("token").asc())
-            .limit(1)
-            .collect()
-        )
-        return rows[0] if rows else None
+        numbers = [int(f.getPath().getName()) for f in fs.listStatus(folder) if f.getPath().getName().isdigit()]
+        return self._version(table, max(numbers)) if numbers else None
+
+    def _version(self, table: str, number: int) -> Version:
+        path, fs = self._path(table, str(number))
+        stream = fs.open(path)
+        text = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        stream.close()
+        return Version(number, json.loads(text))
+
+    def _commit(self, table: str, version: Version) -> None:
+        """Put the version's file in place, complete or not at all, unless its number is taken."""
+        draft, fs = self._path(table, f"draft-{uuid.uuid4().hex}")
+        out = fs.create(draft)
+        out.write(bytearray(json.dumps(version.paths).encode()))
+        out.close()
+        final, _ = self._path(table, str(version.version))
+        jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        no_options = self.spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+        try:
+            jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf).rename(draft, final, no_options)
+        except Py4JJavaError as error:
+            if "FileAlreadyExistsException" in str(error.java_exception):
+                raise ConcurrentWriteError(f"another writer committed version {version.version} of {table!r}") from error
+            raise
 
     def exists(self, table: str) -> bool:
         return self.current(table) is not None
@@ -76,10 +91,11 @@ class TableStore:
 
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         """The table's current version, under ``schema`` when given."""
-        paths = self.paths(table)
-        if not paths:
+        current = self.current(table)
+        if current is None:
             raise KeyError(f"table {table!r} has no committed version under {self.root}")
-        return _read_many(self.spark, paths, schema)
+        self._seen[table] = current.version
+        return _read_many(self.spark, current.paths, schema)
 
     def write(
         self,
@@ -99,6 +115,10 @@ class TableStore:
         """
         if mode not in MODES:
             raise ValueError(f"unknown write mode {mode!r}; expected one of {MODES}")
+        if table in self._seen:
+            previous = self._version(table, self._seen[table])
+        else:
+            previous = self.current(table) or Version(0, [])
         token = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
         folder = os.path.join(self.root, table, token)
         out = df
@@ -111,20 +131,10 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(folder)
 
-        previous = self.current(table)
-        version = (previous.version + 1) if previous else 1
-        paths = ([*previous.paths] if (previous and mode == "append") else []) + [folder]
-        entry = self.spark.createDataFrame(
-            [(table, version, paths, token, dt.datetime.now(dt.timezone.utc))], LOG_SCHEMA
-        )
-        # Each entry is its own small write, so concurrent writers never share a folder.
-        entry.coalesce(1).write.mode("errorifexists").parquet(os.path.join(self.log_path, f"{table}-{token}"))
-        log = self._log()
-        same = log.filter((F.col("table") == table) & (F.col("version") == version))
-        winner = same.orderBy("token").select("token").limit(1).collect()
-        if not winner or winner[0].token != token:
-            raise ConcurrentWriteError(f"another writer committed version {version} of {table!r}")
-        return paths
+        version = Version(previous.version + 1, [*(previous.paths if mode == "append" else []), folder])
+        self._commit(table, version)
+        self._seen[table] = version.version
+        return version.paths
 
 
 def _read_many(spark: SparkSession, paths: list[str], schema: T.StructType | None) -> DataFrame:

@@ -9,7 +9,9 @@ import duckdb
 import pytest
 
 from fundlens import jobs
-from fundlens.oracles import ORACLE_SQL
+from fundlens.operators.metrics import daily_metrics
+from fundlens.oracles import REPORT_SQL, TABLE_SQL
+from fundlens.sources.tables import read_named
 
 TABLES = ["prices", "dividends", "funds", "price_responses", "dividend_responses"]
 
@@ -19,12 +21,17 @@ def folder(data_dir):
     return os.path.join(data_dir, "sf0.01")
 
 
+STATEMENTS = {**TABLE_SQL, **REPORT_SQL}
+
+
 @pytest.fixture(scope="module")
-def con(folder):
+def con(spark, folder):
     c = duckdb.connect()
     c.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         c.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet')}')")
+    prices, dividends = (read_named(spark, folder, t) for t in ("prices", "dividends"))
+    c.register("m", daily_metrics(prices, dividends).toArrow())
     return c
 
 
@@ -50,12 +57,12 @@ def _same(a, b):
     return a == b
 
 
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_job_matches_oracle(spark, con, folder, name):
     df = getattr(jobs, name)(spark, folder)
     cols = df.columns
     got = sorted(([_norm(v) for v in r] for r in df.collect()), key=_key)
-    rel = con.sql(ORACLE_SQL[name])
+    rel = con.sql(STATEMENTS[name])
     assert rel.columns == cols
     want = sorted(([_norm(v) for v in r] for r in rel.fetchall()), key=_key)
     assert len(got) == len(want)

@@ -72,11 +72,11 @@ def test_each_landed_body_is_parsed_once(spark, data_dir):
     resp = read_named(spark, os.path.join(data_dir, "sf0.001"), "price_responses")
     rows = R.landed_rows(resp, PRICE_ROW_CELLS, ["ticker", "fetched_at"])
     plan = _optimized(rows)
-    assert plan.count("parseJson") == 1, plan
+    assert plan.count("from_json(") == 1, plan
     assert plan.count("ArrayType(StringType") == 1, plan
     # The month status reads the replies once and parses them once before its aggregate;
     # only the winners' bodies are parsed again.
     status = _optimized(months.month_status(resp))
     assert status.count("Relation [") == 1, status
-    assert status.count("parseJson") == 2, status
-    assert _optimized(cleaning.clean_prices(resp)).count("parseJson") == 1
+    assert status.count("from_json(") == 2, status
+    assert _optimized(cleaning.clean_prices(resp)).count("from_json(") == 1
