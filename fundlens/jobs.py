@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens import schemas
-from fundlens.operators import cleaning, episodes, months, reports, universe
+from fundlens.operators import backtests, cleaning, episodes, indicators, months, reports, universe, versions
 from fundlens.operators import metrics as M
 from fundlens.plans import ingest, nightly, publish
 from fundlens.session import run_dir
@@ -145,8 +145,24 @@ def dividend_calendar(spark, folder):
     return reports.dividend_calendar(_t(spark, folder, "dividends"))
 
 
+def dividend_gap_recovery(spark, folder):
+    return episodes.dividend_gap_recovery(M.adjusted_close(*_pd(spark, folder)), _t(spark, folder, "dividends"))
+
+
+def technical_indicators(spark, folder):
+    return indicators.technical_indicators(M.adjusted_close(*_pd(spark, folder)))
+
+
 # Reports over the selected period.
 
+def category_portfolio_backtest(spark, folder):
+    return backtests.category_portfolios(_selected(spark, folder), _t(spark, folder, "funds"))
+
+
+def savings_plan_backtest(spark, folder):
+    return backtests.savings_plans(_selected(spark, folder))
+
+
 def metrics_projection(spark, folder):
     return _metrics(spark, folder).select(*schemas.REPORTING_COLUMNS)
 
@@ -231,6 +247,10 @@ def backfill_plan(spark, folder):
     return months.backfill_plan(_t(spark, folder, "funds"))
 
 
+def resume_backfill_plan(spark, folder):
+    return months.resume_backfill_plan(_t(spark, folder, "funds"), _t(spark, folder, "price_responses"))
+
+
 def price_response_scan(spark, folder):
     return R.price_response_scan(_t(spark, folder, "price_responses"))
 
@@ -337,6 +357,12 @@ def ingest_history(spark, folder):
     return ingest.stored_keys(prices, dividends)
 
 
+def price_history_versions(spark, folder):
+    store = _store(spark)
+    store.write("price_versions", versions.price_versions(_t(spark, folder, "price_responses")))
+    return store.read("price_versions")
+
+
 def refresh_latest_bars(spark, folder):
     store = _store(spark)
     merged = ingest.refresh_latest_bars(_t(spark, folder, "price_responses"), _t(spark, folder, "prices"))

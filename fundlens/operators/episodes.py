@@ -61,3 +61,27 @@ def drawdown_episodes(metrics: DataFrame) -> DataFrame:
         F.datediff("recovery_date", "peak_date").alias("days_to_recovery"),
         "underwater_rows",
     )
+
+
+def dividend_gap_recovery(adjusted: DataFrame, dividends: DataFrame) -> DataFrame:
+    """How long the adjusted close took to regain its level from before each cash dividend.
+
+    ``price_before`` is the last adjusted close before the ex-date, ``recovered_on`` the first
+    day from the ex-date on that reaches it again, and ``trading_days`` counts the series rows up to
+    that day, so 1 means the first day traded without the dividend. All three are NULL without an
+    earlier price, the last two also while the gap is open. A ticker's series has one row per
+    day, so it travels as one array instead of as a pair of rows per dividend and day.
+    """
+    series = adjusted.groupBy("ticker").agg(F.sort_array(F.collect_list(F.struct("trade_date", "adjusted_close"))).alias("days"))
+    paid = dividends.filter(F.col("cash_dividend") > 0).select("ticker", "ex_date", "cash_dividend")
+    gaps = paid.join(series, "ticker", "left").select(
+        "ticker",
+        "ex_date",
+        "cash_dividend",
+        F.try_element_at(F.filter("days", lambda d: d["trade_date"] < F.col("ex_date")), F.lit(-1))["adjusted_close"].alias("price_before"),
+        F.filter("days", lambda d: d["trade_date"] >= F.col("ex_date")).alias("later"),
+    )
+    reached = F.transform("later", lambda d: F.coalesce(d["adjusted_close"] >= F.col("price_before"), F.lit(False)))
+    gaps = gaps.withColumn("trading_days", F.nullif(F.array_position(reached, True), F.lit(0)))
+    recovered_on = F.get("later", (F.col("trading_days") - 1).cast("int"))["trade_date"]
+    return gaps.select("ticker", "ex_date", "cash_dividend", "price_before", recovered_on.alias("recovered_on"), "trading_days")

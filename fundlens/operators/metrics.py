@@ -57,9 +57,15 @@ def daily_dividend_total(dividends: DataFrame) -> DataFrame:
     )
 
 
-def _days(prices: DataFrame, dividends: DataFrame) -> DataFrame:
-    """One row per ticker and calendar day that has a price row or a dividend row."""
+def _days(prices: DataFrame, dividends: DataFrame, with_stored: bool = False) -> DataFrame:
+    """One row per ticker and calendar day that has a price row or a dividend row.
+
+    With ``with_stored`` the whole price row comes along as the struct ``stored``.
+    """
+    stored = F.struct(*prices.columns)
+    stored_type = prices.select(stored.alias("s")).schema["s"].dataType
     p = prices.select(
+        *([stored.alias("stored")] if with_stored else []),
         "ticker",
         F.col("trade_date").alias("date"),
         F.col("close"),
@@ -68,6 +74,7 @@ def _days(prices: DataFrame, dividends: DataFrame) -> DataFrame:
         F.lit(False).alias("is_dividend"),
     )
     d = dividends.select(
+        *([F.lit(None).cast(stored_type).alias("stored")] if with_stored else []),
         "ticker",
         F.col("ex_date").alias("date"),
         F.lit(None).cast(schemas.PRICE_DECIMAL).alias("close"),
@@ -81,6 +88,7 @@ def _days(prices: DataFrame, dividends: DataFrame) -> DataFrame:
         F.bool_or(F.col("is_price") & F.col("close").isNotNull()).alias("in_series"),
         F.bool_or("is_dividend").alias("is_div"),
         F.sum("cash").alias("cash"),
+        *([F.first("stored", ignorenulls=True).alias("stored")] if with_stored else []),
     ).withColumn("day", F.unix_date("date"))
 
 
@@ -94,19 +102,11 @@ def _log_growth(r: Column) -> Column:
     return F.when(r > -1.0, F.log(F.lit(1.0) + r))
 
 
-def series_frame(
-    prices: DataFrame,
-    dividends: DataFrame,
-    threshold: float = params.SPLIT_THRESHOLD,
-    adjust_dividends: bool = False,
+def split_days(
+    prices: DataFrame, dividends: DataFrame, threshold: float = params.SPLIT_THRESHOLD, with_stored: bool = False
 ) -> DataFrame:
-    """All intermediate and final metric columns, one row per series row.
-
-    Columns beyond ``schemas.METRIC_COLUMNS``: close, is_div, ratio, is_split, factor,
-    cash_div_today, cnt252, mu252, sd252. Unused window expressions are pruned by Catalyst,
-    so a query that selects a few columns computes only those.
-    """
-    days = _days(prices, dividends)
+    """Every day of ``_days`` with its close ratio, split mark and running split factor."""
+    days = _days(prices, dividends, with_stored)
     close = F.col("close").cast("double")
     # Previous series close, skipping days that only carry a dividend.
     prev_close = F.last(F.when(F.col("in_series"), close), ignorenulls=True).over(_before())
@@ -125,7 +125,27 @@ def series_frame(
     step = F.when(F.col("is_split"), F.col("prev_close") / close).otherwise(F.lit(1.0))
     # Running product of the split steps; a dividend-only day carries the factor of the
     # latest series day on or before it.
-    days = days.withColumn("factor", F.product(step).over(_cum()))
+    return days.withColumn("factor", F.product(step).over(_cum()))
+
+
+def rescaled_close() -> Column:
+    """The adjusted close of a day of ``split_days``."""
+    return F.round(F.col("close").cast("double") * F.col("factor"), 6)
+
+
+def series_frame(
+    prices: DataFrame,
+    dividends: DataFrame,
+    threshold: float = params.SPLIT_THRESHOLD,
+    adjust_dividends: bool = False,
+) -> DataFrame:
+    """All intermediate and final metric columns, one row per series row.
+
+    Columns beyond ``schemas.METRIC_COLUMNS``: close, is_div, ratio, is_split, factor,
+    cash_div_today, cnt252, mu252, sd252. Unused window expressions are pruned by Catalyst,
+    so a query that selects a few columns computes only those.
+    """
+    days = split_days(prices, dividends, threshold)
     if adjust_dividends:
         cash = F.col("cash").cast("double") * F.col("factor")
     else:
@@ -135,8 +155,7 @@ def series_frame(
     )
 
     s = days.filter(F.col("in_series"))
-    p = F.round(close * F.col("factor"), 6)
-    s = s.withColumn("adjusted_close", p).withColumn(
+    s = s.withColumn("adjusted_close", rescaled_close()).withColumn(
         "cash_div_today",
         F.coalesce(F.col("cash"), F.lit(0).cast(schemas.CASH_DECIMAL)).cast("decimal(22,4)"),
     )

@@ -41,6 +41,38 @@ def backfill_plan(
     return plan.select("ticker", "month", F.date_format("month", "yyyyMMdd").alias("request_date"))
 
 
+def resume_backfill_plan(
+    funds: DataFrame,
+    price_responses: DataFrame,
+    start: dt.date = params.BACKFILL_START,
+    end: dt.date = params.BACKFILL_END,
+    as_of: dt.date = params.AS_OF,
+) -> DataFrame:
+    """The requests of ``backfill_plan`` that are still to be made, with the reason.
+
+    A month is done once a usable reply was fetched after its end (UTC). ``reason`` is
+    ``never`` (no reply), ``failed`` (no usable reply) or ``partial`` (usable replies, all from
+    before the month was over); ``attempts`` counts the replies, exact copies once. Bodies are
+    judged where they are read, and only their digests are shuffled.
+    """
+    replies = R.with_canonical_ticker(price_responses).select(
+        "ticker", "raw_ticker", "month", "fetched_at", "landed_at", "ok", F.sha2("body", 256).alias("digest"),
+        R.is_usable(F.col("ok"), F.col("body")).alias("usable"),
+    )
+    seen = replies.distinct().groupBy("ticker", "month").agg(
+        F.count(F.lit(1)).alias("attempts"), F.max(F.when(F.col("usable"), F.col("fetched_at"))).alias("last_usable")
+    )
+    month_end = F.unix_date(F.add_months("month", 1)).cast("bigint") * 86_400
+    done = F.coalesce(F.unix_seconds("last_usable") >= month_end, F.lit(False))
+    open_months = backfill_plan(funds, start, end, as_of).join(seen, ["ticker", "month"], "left").filter(~done)
+    reason = (
+        F.when(F.col("attempts").isNull(), F.lit("never")).when(F.col("last_usable").isNull(), F.lit("failed")).otherwise(F.lit("partial"))
+    )
+    return open_months.select(
+        "ticker", "month", "request_date", reason.alias("reason"), F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts")
+    )
+
+
 def month_status(price_responses: DataFrame) -> DataFrame:
     """Per ticker and month: newest usable response, its row counts and the failures."""
     return R.month_responses(price_responses, is_valid_price_row)
