@@ -32,6 +32,9 @@ DIVIDEND_ROW_CELLS = 6
 # After a ticker's first month with data, this many empty months in a row end its history.
 EMPTY_MONTHS_STOP = 2
 
+# Ticker buckets of each table that the incremental refresh keeps.
+TICKER_BUCKETS = 64
+
 # Defaults of the report selection and of the run clock.
 DATE_FROM = dt.date(2019, 1, 1)
 DATE_TO = dt.date(2027, 1, 8)

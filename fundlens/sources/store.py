@@ -5,7 +5,8 @@ its input. Each write therefore lands in a fresh folder ``<root>/<table>/<token>
 Spark has committed it does a small file ``<root>/versions/<table>/<number>`` list the folders
 that make up the new version: ``replace`` lists the new folder alone, ``append`` the previous
 folders plus the new one. Readers take the highest number, so they see the old table or the new
-one, never a mix.
+one, never a mix. A table written in buckets has one folder per bucket, and a version may replace
+some of them and keep the others as they are.
 
 Writers commit optimistically. A store remembers which version of a table it read last, and a
 write creates the file of the next number; when that exists already, another writer was first
@@ -18,13 +19,15 @@ import datetime as dt
 import json
 import os
 import uuid
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 MODES = ("replace", "append")
+BUCKET = "bucket"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -89,13 +92,14 @@ class TableStore:
         row = self.current(table)
         return list(row.paths) if row else []
 
-    def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
-        """The table's current version, under ``schema`` when given."""
+    def read(self, table: str, schema: T.StructType | None = None, buckets: Collection[int] | None = None) -> DataFrame:
+        """The table's current version, under ``schema`` when given; with ``buckets`` only those."""
         current = self.current(table)
         if current is None:
             raise KeyError(f"table {table!r} has no committed version under {self.root}")
         self._seen[table] = current.version
-        return _read_many(self.spark, current.paths, schema)
+        paths = current.paths if buckets is None else [p for p in current.paths if _bucket_of(p) in buckets]
+        return _read_many(self.spark, paths, schema)
 
     def write(
         self,
@@ -115,12 +119,7 @@ class TableStore:
         """
         if mode not in MODES:
             raise ValueError(f"unknown write mode {mode!r}; expected one of {MODES}")
-        if table in self._seen:
-            previous = self._version(table, self._seen[table])
-        else:
-            previous = self.current(table) or Version(0, [])
-        token = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
-        folder = os.path.join(self.root, table, token)
+        previous, folder = self._previous(table), self._new_folder(table)
         out = df
         if partition_by:
             out = out.repartitionByRange(*(sort_within or partition_by))
@@ -131,13 +130,50 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(folder)
 
-        version = Version(previous.version + 1, [*(previous.paths if mode == "append" else []), folder])
+        return self._next(table, previous, [*(previous.paths if mode == "append" else []), folder])
+
+    def write_buckets(self, table: str, df: DataFrame, bucket: Column, replaced: Collection[int] | None = None) -> list[str]:
+        """Commit a version whose ``replaced`` buckets (all, by default) hold the rows of ``df``.
+
+        ``bucket`` numbers the bucket of a row. The other buckets keep their files, so the cost
+        follows the buckets replaced, not the table. Adaptive execution splits a large bucket
+        over several tasks and files.
+        """
+        previous, folder = self._previous(table), self._new_folder(table)
+        df.withColumn(BUCKET, bucket).hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(folder)
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        names = [f.getPath().getName() for f in path.getFileSystem(self.spark._jsc.hadoopConfiguration()).listStatus(path)]
+        written = [os.path.join(folder, n) for n in sorted(names) if _bucket_of(n) is not None]
+        kept = [] if replaced is None else [p for p in previous.paths if _bucket_of(p) not in replaced]
+        return self._next(table, previous, kept + written)
+
+    def _previous(self, table: str) -> Version:
+        """The version that the next one of ``table`` builds on: the one read last, if any."""
+        if table in self._seen:
+            return self._version(table, self._seen[table])
+        return self.current(table) or Version(0, [])
+
+    def _new_folder(self, table: str) -> str:
+        token = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
+        return os.path.join(self.root, table, token)
+
+    def _next(self, table: str, previous: Version, paths: list[str]) -> list[str]:
+        version = Version(previous.version + 1, paths)
         self._commit(table, version)
         self._seen[table] = version.version
-        return version.paths
+        return paths
+
+
+def _bucket_of(path: str) -> int | None:
+    name, _, number = os.path.basename(path).partition("=")
+    return int(number) if name == BUCKET else None
 
 
 def _read_many(spark: SparkSession, paths: list[str], schema: T.StructType | None) -> DataFrame:
+    if not paths and schema is not None:
+        return spark.createDataFrame([], schema)
+    if paths and all(_bucket_of(p) is not None for p in paths):
+        return (spark.read.schema(schema) if schema is not None else spark.read).parquet(*paths)
     frames = []
     for p in paths:
         reader = spark.read.option("basePath", p)

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from fundlens.operators import metrics as M
 from fundlens.plans import ingest
+from fundlens.sources.store import TableStore
 from fundlens.sources.tables import read_named
 from fundlens.streaming import refresh
+from helpers import at, dividends_df, prices_df, responses_df
 
 
 def _land(df, folder, parts, start=0):
@@ -66,3 +68,21 @@ def test_dividend_stream_matches_batch(spark, data_dir, scratch):
     got = refresh.incremental_dividend_refresh(spark, land, base, os.path.join(scratch, "state"), "*.parquet")
     want = ingest.ingest_dividend_history(div_resp, base)
     assert got.exceptAll(want.select(*got.columns)).count() == 0 and got.count() == want.count()
+
+
+def test_batch_leaves_other_buckets_alone(spark, scratch):
+    tickers = [f"T{i}" for i in range(12)]
+    prices = prices_df(spark, [(t, "2024-01-02", 10) for t in tickers])
+    dividends = dividends_df(spark, [(t, "2024-01-02", 1) for t in tickers])
+    store = TableStore(spark, scratch)
+    refresher = refresh.IncrementalRefresh(store, prices, dividends, buckets=4)
+    before = {t: set(store.paths(t)) for t in ("prices", "dividends", "metrics_series")}
+    body = {"data": [["113/01/03", "1", "1", "1", "1", "1", "12", "0", "1"]]}
+    replies = responses_df(spark, [("T3", "2024-01-01", at("2024-01-04"), True, body, at("2024-01-04"))])
+    refresher.apply(replies.withColumn("feed", F.lit("price")))
+    assert len(before["prices"] - set(store.paths("prices"))) == 1
+    assert len(before["metrics_series"] - set(store.paths("metrics_series"))) == 1
+    assert before["dividends"] == set(store.paths("dividends"))
+    assert refresher.prices().count() == 13 and refresher.prices().filter("ticker = 'T3'").count() == 2
+    got = refresher.metrics().filter("trade_date = date'2024-01-03'").collect()
+    assert [(r.ticker, round(r.daily_return, 9)) for r in got] == [("T3", 0.2)]
