@@ -1,12 +1,14 @@
-"""Near-duplicate documents: SimHash fingerprints joined through a vantage-point tree.
+"""Near-duplicate documents: SimHash fingerprints joined through vantage-point trees.
 
 Equal fingerprints are brought together first, so copies cost nothing further. A tree of
 vantage points, fitted on a bounded sample, then splits the distinct fingerprints by their
 Hamming distance to a chosen fingerprint. By the triangle inequality, two fingerprints within
-the link distance can only be parted at a node when the nearer one lies within that distance
-of the node's radius; such fingerprints are copied to the far side as well. Every linked pair
-therefore meets in some leaf, where all pairs are compared exactly. Leaves hold links only
-as spanning trees, which are joined into components over all documents.
+the tree's reach can only be parted at a node when the nearer one lies within that reach of
+the node's radius; such fingerprints are copied to the far side as well. There is a tree for
+each half of the bits: a linked pair differs by at most half the link distance in one of the
+halves, and the smaller reach copies far fewer fingerprints. Every linked pair therefore meets
+in some leaf, where all pairs are compared exactly on all bits. Leaves hold links only as
+spanning trees, which are joined into components over all documents.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ _UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz
 SAMPLE = 50_000
 #: Fingerprints that a leaf should hold, and that one task compares with each other.
 LEAF = 16_000
+#: The bits that each tree measures distances on.
+HALVES = (0x00000000FFFFFFFF, 0xFFFFFFFF00000000)
 
 
 def fingerprint(text: str, words: int = 3) -> int:
@@ -59,11 +63,11 @@ def with_fingerprint(docs: DataFrame, words: int = 3) -> DataFrame:
 
 
 class VantageTree:
-    """Routes fingerprints to leaves so that any two within ``reach`` bits meet in one."""
+    """Routes fingerprints to leaves so that any two within ``reach`` bits, among ``bits``, meet in one."""
 
-    def __init__(self, sample: np.ndarray, total: int, reach: int, leaf: int = LEAF):
-        self.reach, self.leaves = reach, 0
-        self.root = self._grown(sample, max(1.0, total / max(1, len(sample))), leaf, np.random.default_rng(0))
+    def __init__(self, sample: np.ndarray, total: int, reach: int, leaf: int, bits: int = 2**64 - 1):
+        self.reach, self.leaves, self.bits = reach, 0, np.uint64(bits)
+        self.root = self._grown(sample & self.bits, max(1.0, total / max(1, len(sample))), leaf, np.random.default_rng(0))
 
     def _grown(self, points: np.ndarray, weight: float, leaf: int, rng: np.random.Generator):
         if len(points) * weight > leaf and len(points) >= 16:
@@ -85,6 +89,7 @@ class VantageTree:
 
     def routed(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Indexes of points and the leaves that each goes to; a point may go to several."""
+        points = points & self.bits
         at, leaves, todo = [], [], [(self.root, np.arange(len(points)))]
         while todo:
             node, i = todo.pop()
@@ -128,17 +133,20 @@ def fingerprint_links(prints: DataFrame, reach: int) -> DataFrame:
     share = min(1.0, SAMPLE / max(1, total))
     hashed = F.pmod(F.xxhash64("print"), F.lit(1_000_000)) < int(share * 1_000_000)
     sample = prints.filter(hashed).limit(2 * SAMPLE).toArrow().column("print").to_numpy().view(np.uint64)
-    tree = VantageTree(np.sort(sample), total, reach)
+    trees = [VantageTree(np.sort(sample), total, reach // len(HALVES), LEAF, half) for half in HALVES]
 
     def routed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = batch.column("print").to_numpy().view(np.uint64)
-            at, leaves = tree.routed(points)
-            yield pa.RecordBatch.from_pydict({"print": points[at].view(np.int64), "leaf": leaves})
+            first = 0
+            for tree in trees:
+                at, leaves = tree.routed(points)
+                yield pa.RecordBatch.from_pydict({"print": points[at].view(np.int64), "leaf": leaves + first})
+                first += tree.leaves
 
     placed = prints.select("print").mapInArrow(routed, "print long, leaf long")
     # A leaf that the tree could not make small enough is cut into blocks, and each pair of
-    # blocks is compared by a task of its own. There are no more leaves than sampled points.
+    # blocks is compared by a task of its own. The leaves are bounded by the sample.
     sizes = placed.groupBy("leaf").agg(F.ceil(F.count("*") / F.lit(2 * LEAF)).alias("blocks"))
     cells = placed.join(F.broadcast(sizes), "leaf").withColumn("block", F.pmod(F.xxhash64("print"), F.col("blocks")))
     cells = cells.select("print", "leaf", "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("with"))
