@@ -22,6 +22,8 @@ from fundlens.llm.arrow import text_chunks
 #: Places of the shared vocabulary, and of its word pairs.
 WORDS = 1 << 18
 PAIRS = 1 << 20
+#: Places whose counts travel together.
+BLOCK = 1 << 12
 #: Weight of the single-word model where pairs are rare.
 SMOOTHING = 20.0
 
@@ -34,6 +36,16 @@ def places(text: str) -> tuple[np.ndarray, np.ndarray]:
     return (hashes % np.uint64(WORDS)).astype(np.int64), (pairs >> np.uint64(44)).astype(np.int64) % PAIRS
 
 
+def _packed(totals: dict[int, np.ndarray]) -> pa.RecordBatch:
+    """Blocks of counts as bytes: all lowest bytes first, since the higher ones are mostly zero and compress away."""
+    packed = [n.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes() for n in totals.values()]
+    return pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array(packed, pa.binary())], names=["block", "counts"])
+
+
+def _unpacked(counts: bytes) -> np.ndarray:
+    return np.frombuffer(counts, np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
+
+
 def _counts(texts: DataFrame) -> np.ndarray:
     """How often each place occurs in a column of texts: words first, then pairs."""
 
@@ -43,16 +55,22 @@ def _counts(texts: DataFrame) -> np.ndarray:
             for _, run in text_chunks(batch.column(0).to_pylist()):
                 words, pairs = zip(*map(places, run), strict=True)
                 total += np.bincount(np.concatenate([*words, *(p + WORDS for p in pairs)]), minlength=len(total))
-        used = np.flatnonzero(total)
-        for first in range(0, len(used), 100_000):
-            part = used[first : first + 100_000]
-            yield pa.RecordBatch.from_pydict({"place": part.astype(np.int32), "n": total[part]})
-
-    # At most WORDS + PAIRS rows reach the driver.
-    found = texts.mapInArrow(counted, "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(WORDS + PAIRS, np.int64)
-    out[found.column("place").to_numpy()] = found.column("n").to_numpy()
-    return out
+        yield _packed({i: n for i, n in enumerate(total.reshape(-1, BLOCK)) if n.any()})
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts").to_pylist(), strict=True):
+                totals[block] = totals.get(block, 0) + _unpacked(counts)
+        yield _packed(totals)
+
+    # Each block reaches the driver once, so the size of a model bounds what it receives.
+    schema = "block int, counts binary"
+    found = texts.mapInArrow(counted, schema).repartition("block").mapInArrow(summed, schema).toArrow()
+    out = np.zeros(((WORDS + PAIRS) // BLOCK, BLOCK), np.int64)
+    for block, counts in zip(found.column("block").to_pylist(), found.column("counts").to_pylist(), strict=True):
+        out[block] = _unpacked(counts)
+    return out.ravel()
 
 
 class BigramModel:

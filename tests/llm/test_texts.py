@@ -9,6 +9,7 @@ from corpus_rows import ODD_TEXTS, docs_df
 from tokenizers import Tokenizer
 
 from fundlens.llm import licenses, personal_data, repetition
+from fundlens.llm import domain_scores as scoring
 from fundlens.llm.domain_scores import domain_scores
 from fundlens.llm.merge_automaton import encoded
 from fundlens.llm.tokens import tokenizer_file
@@ -102,6 +103,16 @@ def test_scores_tell_held_out_documents_apart(spark, data_dir):
     assert [r.n_tokens for r in sorted(odd, key=lambda r: r.doc_id)] == [2, 0, 0, 2] and odd[1].score is None
 
 
+def test_counts_of_many_tasks_add_up(spark):
+    texts = ["a b a", "b a", "", None, "A b\tc"] * 150
+    counts = scoring._counts(docs_df(spark, texts).select("text").repartition(7))
+    expected = np.zeros_like(counts)
+    for text in texts:
+        words, pairs = scoring.places(text or "")
+        np.add.at(expected, np.concatenate([words, pairs + scoring.WORDS]), 1)
+    assert counts.max() > 255 and np.array_equal(counts, expected)
+
+
 def test_license_notices(spark):
     filler = "some words that say nothing of note at all, again and again "
     mit = licenses.NOTICES["MIT"][2]
