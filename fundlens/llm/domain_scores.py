@@ -1,90 +1,107 @@
 """Scoring documents by cross-entropy difference between a target and a background model.
 
-Both models are bigram models with the same smoothing over one shared vocabulary: words,
-lower-cased and hashed into a fixed number of places. Counts come from every document; each
-task adds up its own before they are shuffled, and the size of a model is set by its
-parameters, not by the corpus. A document's score is its mean loss per token under the target
-model less that under the background model: the lower, the more it reads like the target.
+Both models are bigram models with the same smoothing over one vocabulary: all lower-cased words
+of the corpus. A document's score is its mean loss per token under the target model less that
+under the background model: the lower, the more it reads like the target.
+
+The counts grow with the corpus and no machine holds them all. Documents are dealt into chunks
+of about ``CHUNK`` bytes. A chunk adds up its own n-grams and sends them, by ranges of their
+keys, to tasks that total each n-gram over all chunks and reply to those that asked. An n-gram's
+key is a 63-bit hash, and one more bit tells words from pairs: among a billion n-grams, the
+chance that even two share a key is about one in twenty.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Iterator
+from collections import defaultdict
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.llm.arrow import text_chunks
-
-#: Places of the shared vocabulary, and of its word pairs.
-WORDS = 1 << 18
-PAIRS = 1 << 20
-#: Places whose counts travel together.
-BLOCK = 1 << 12
+#: Bytes of text whose n-grams are counted together.
+CHUNK = 8_000_000
 #: Weight of the single-word model where pairs are rare.
 SMOOTHING = 20.0
 
 
-def places(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The vocabulary places of a text's words and of its pairs of neighbours."""
-    words = text.lower().encode("utf-8", "surrogatepass").split()
-    hashes = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
-    pairs = (hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:]) * np.uint64(0xBF58476D1CE4E5B9)
-    return (hashes % np.uint64(WORDS)).astype(np.int64), (pairs >> np.uint64(44)).astype(np.int64) % PAIRS
+class Ngrams:
+    """Words and pairs of neighbours in some texts.
+
+    ``keys`` has the distinct ones in order, even for words and odd for pairs. ``words`` and
+    ``pairs`` give the place in ``keys`` of each token and of each pair, ``text`` each token's
+    text, and ``inner`` the tokens that follow another one of their text.
+    """
+
+    def __init__(self, texts: list[str | None]):
+        known: defaultdict[bytes, int] = defaultdict()
+        known.default_factory = known.__len__
+        runs = [np.fromiter(map(known.__getitem__, (t or "").lower().encode("utf-8", "surrogatepass").split()), np.int64) for t in texts]
+        self.lengths = np.fromiter(map(len, runs), np.int64, len(runs))
+        self.text = np.repeat(np.arange(len(runs)), self.lengths)
+        hashes = np.frombuffer(b"".join(blake2b(w, digest_size=8).digest() for w in known), "<u8")
+        each = hashes[np.concatenate([np.zeros(0, np.int64), *runs])]
+        self.inner = np.flatnonzero(self.text[1:] == self.text[:-1]) + 1
+        pairs = each[self.inner - 1] * np.uint64(0x9E3779B97F4A7C15) + each[self.inner]
+        self.keys, places = np.unique(np.concatenate([each & ~np.uint64(1), pairs | np.uint64(1)]), return_inverse=True)
+        self.words, self.pairs = places[: len(each)], places[len(each) :]
+
+    def counts(self, chosen: np.ndarray) -> np.ndarray:
+        """How often each n-gram occurs in the texts that ``chosen`` marks."""
+        marked = chosen[self.text]
+        return np.bincount(np.concatenate([self.words[marked], self.pairs[marked[self.inner]]]), minlength=len(self.keys))
+
 
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers as bytes: all lowest bytes first, since the higher ones are mostly zero and compress away."""
+    return values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
-def _packed(totals: dict[int, np.ndarray]) -> pa.RecordBatch:
-    """Blocks of counts as bytes: all lowest bytes first, since the higher ones are mostly zero and compress away."""
-    packed = [n.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes() for n in totals.values()]
-    return pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array(packed, pa.binary())], names=["block", "counts"])
 
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
 
-def _unpacked(counts: bytes) -> np.ndarray:
-    return np.frombuffer(counts, np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
 
+def _joined(column: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.int64), *map(_unpacked, column.to_pylist())])
 
-def _counts(texts: DataFrame) -> np.ndarray:
-    """How often each place occurs in a column of texts: words first, then pairs."""
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(WORDS + PAIRS, np.int64)
-        for batch in batches:
-            for _, run in text_chunks(batch.column(0).to_pylist()):
-                words, pairs = zip(*map(places, run), strict=True)
-                total += np.bincount(np.concatenate([*words, *(p + WORDS for p in pairs)]), minlength=len(total))
-        yield _packed({i: n for i, n in enumerate(total.reshape(-1, BLOCK)) if n.any()})
+def _documents(chunk: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """A chunk's documents, and which of them belong to the target."""
+    docs, named = chunk.filter(pc.invert(chunk["names_target"])), chunk.filter(chunk["names_target"])
+    return docs, pc.is_in(docs["doc_id"], value_set=named["doc_id"].combine_chunks()).to_numpy()
 
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts").to_pylist(), strict=True):
-                totals[block] = totals.get(block, 0) + _unpacked(counts)
-        yield _packed(totals)
 
-    # Each block reaches the driver once, so the size of a model bounds what it receives.
-    schema = "block int, counts binary"
-    found = texts.mapInArrow(counted, schema).repartition("block").mapInArrow(summed, schema).toArrow()
-    out = np.zeros(((WORDS + PAIRS) // BLOCK, BLOCK), np.int64)
-    for block, counts in zip(found.column("block").to_pylist(), found.column("counts").to_pylist(), strict=True):
-        out[block] = _unpacked(counts)
-    return out.ravel()
+def _totals(requests: pa.Table) -> pa.Table:
+    """Adds up one range of n-grams over all chunks; each chunk gets the totals of those it sent, in its order."""
+    keys = [np.cumsum(_unpacked(k).view(np.uint64), dtype=np.uint64) for k in requests["keys"].to_pylist()]
+    distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
+    is_word, cuts = distinct % np.uint64(2) == 0, np.cumsum([len(k) for k in keys])[:-1]
+    out = {"chunk": requests["chunk"], "range": requests["range"], "vocabulary": np.full(len(keys), is_word.sum())}
+    for name in ("target", "others"):
+        total = np.bincount(places, _joined(requests[name]), len(distinct)).astype(np.int64)
+        out |= {name: [_packed(x) for x in np.split(total[places], cuts)], f"{name}_tokens": np.full(len(keys), total[is_word].sum())}
+    return pa.table(out)
 
 
-class BigramModel:
-    """Log probabilities of words after words, from the counts of a corpus."""
+def _loss(ngrams: Ngrams, counts: np.ndarray, tokens: int, vocabulary: int) -> np.ndarray:
+    """Each text's summed loss under the model with these counts; a text's first word is scored alone."""
+    alone = (counts[ngrams.words] + 1) / (tokens + vocabulary)
+    chance = alone.copy()
+    chance[ngrams.inner] = (counts[ngrams.pairs] + SMOOTHING * alone[ngrams.inner]) / (counts[ngrams.words[ngrams.inner - 1]] + SMOOTHING)
+    return np.bincount(ngrams.text, -np.log(chance), len(ngrams.lengths))
 
-    def __init__(self, counts: np.ndarray):
-        words = counts[:WORDS]
-        self.alone = ((words + 1) / (words.sum() + WORDS)).astype(np.float32)
-        self.before, self.pairs = words.astype(np.float32), counts[WORDS:].astype(np.float32)
 
-    def loss(self, words: np.ndarray, pairs: np.ndarray) -> float:
-        """Mean loss per token; the first word is scored alone."""
-        after = (self.pairs[pairs] + SMOOTHING * self.alone[words[1:]]) / (self.before[words[:-1]] + SMOOTHING)
-        return float(-(np.log(self.alone[words[0]]) + np.log(after).sum(dtype=np.float64)) / len(words))
+def _scored(chunk: pa.Table, replies: pa.Table) -> pa.Table:
+    docs, _ = _documents(chunk)
+    ngrams, replies = Ngrams(docs["text"].to_pylist()), replies.sort_by("range")
+    target, others = _joined(replies["target"]), _joined(replies["others"])
+    n_target, n_others, vocabulary = (pc.sum(replies[c]).as_py() for c in ("target_tokens", "others_tokens", "vocabulary"))
+    none, lengths = ngrams.lengths == 0, np.maximum(ngrams.lengths, 1)
+    losses = [_loss(ngrams, target, n_target, vocabulary), _loss(ngrams, target + others, n_target + n_others, vocabulary)]
+    return pa.table({"doc_id": docs["doc_id"], "n_tokens": ngrams.lengths, **{n: pa.array(x / lengths, mask=none) for n, x in zip(("target_loss", "background_loss"), losses, strict=True)}})
 
 
 def domain_scores(docs: DataFrame, target: DataFrame) -> DataFrame:
@@ -98,19 +115,25 @@ def domain_scores(docs: DataFrame, target: DataFrame) -> DataFrame:
     scored each; ids repeated in ``target`` count once and null ids never match. Without any
     target document, the target model gives every word the same chance.
     """
-    spark, rows = docs.sparkSession, docs.select(F.col("doc_id").cast("long"), "text")
-    chosen = rows.join(target.select(F.col("doc_id").cast("long")).distinct(), "doc_id", "left_semi")
-    models = spark.sparkContext.broadcast((BigramModel(_counts(chosen.select("text"))), BigramModel(_counts(rows.select("text")))))
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted, background = models.value
-        for batch in batches:
-            for first, run in text_chunks(batch.column(1).to_pylist()):
-                found = [places(t) for t in run]
-                losses = [(wanted.loss(*p), background.loss(*p)) if len(p[0]) else (None, None) for p in found]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[first : first + len(run)], pa.array([len(w) for w, _ in found], pa.int64()), *(pa.array(x, pa.float64()) for x in zip(*losses, strict=True))],
-                    names=["doc_id", "n_tokens", "target_loss", "background_loss"])
-
-    out = rows.mapInArrow(scored, "doc_id long, n_tokens long, target_loss double, background_loss double")
+    rows = docs.select(F.col("doc_id").cast("long"), "text", F.lit(False).alias("names_target"))
+    chunks = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // CHUNK
+    named = target.select(F.col("doc_id").cast("long"), F.lit(None).cast("string").alias("text"), F.lit(True).alias("names_target")).filter("doc_id is not null")
+    # Documents and the target's ids meet by id, whatever the size of either.
+    dealt = F.pmod(F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id")), F.lit(chunks))
+    grouped = rows.unionAll(named).withColumn("chunk", dealt).groupBy("chunk")
+
+    def counted(key: tuple[pa.Scalar, ...], chunk: pa.Table) -> pa.Table:
+        docs, chosen = _documents(chunk)
+        ngrams = Ngrams(docs["text"].to_pylist())
+        ranges = (ngrams.keys >> np.uint64(32)) * np.uint64(chunks) >> np.uint64(32)
+        cuts = np.searchsorted(ranges, np.arange(1, chunks, dtype=np.uint64))
+        # Each range hears from every chunk, so that each chunk learns the sizes of the models.
+        parts = {"keys": [_packed(np.diff(k, prepend=np.uint64(0)).view(np.int64)) for k in np.split(ngrams.keys, cuts)]}
+        parts |= {name: [_packed(x) for x in np.split(ngrams.counts(c), cuts)] for name, c in (("target", chosen), ("others", ~chosen))}
+        return pa.table({"chunk": pa.array([key[0].as_py()] * chunks, pa.int64()), "range": np.arange(chunks), **parts})
+
+    requests = grouped.applyInArrow(counted, "chunk long, range long, keys binary, target binary, others binary")
+    replies = requests.groupBy("range").applyInArrow(
+        _totals, "chunk long, range long, vocabulary long, target binary, target_tokens long, others binary, others_tokens long")
+    out = grouped.cogroup(replies.groupBy("chunk")).applyInArrow(_scored, "doc_id long, n_tokens long, target_loss double, background_loss double")
     return out.withColumn("score", F.col("target_loss") - F.col("background_loss"))

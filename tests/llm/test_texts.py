@@ -103,14 +103,31 @@ def test_scores_tell_held_out_documents_apart(spark, data_dir):
     assert [r.n_tokens for r in sorted(odd, key=lambda r: r.doc_id)] == [2, 0, 0, 2] and odd[1].score is None
 
 
-def test_counts_of_many_tasks_add_up(spark):
-    texts = ["a b a", "b a", "", None, "A b\tc"] * 150
-    counts = scoring._counts(docs_df(spark, texts).select("text").repartition(7))
-    expected = np.zeros_like(counts)
-    for text in texts:
-        words, pairs = scoring.places(text or "")
-        np.add.at(expected, np.concatenate([words, pairs + scoring.WORDS]), 1)
-    assert counts.max() > 255 and np.array_equal(counts, expected)
+def losses_by_hand(texts, target):
+    """Target and background loss of each text, from counts of the words and pairs themselves."""
+    words = [(t or "").lower().split() for t in texts]
+    grams = [Counter([*w, *zip(w, w[1:], strict=False)]) for w in words]
+    vocabulary = len({x for w in words for x in w})
+
+    def loss(i, members):
+        n, size = sum((grams[j] for j in members), Counter()), sum(len(words[j]) for j in members)
+        alone = [(n[w] + 1) / (size + vocabulary) for w in words[i]]
+        after = [(n[u, w] + 20 * p) / (n[u] + 20) for u, w, p in zip(words[i], words[i][1:], alone[1:], strict=False)]
+        return -np.log([alone[0], *after]).mean()
+
+    return [(loss(i, target), loss(i, range(len(texts)))) if w else (None, None) for i, w in enumerate(words)]
+
+
+def test_losses_follow_the_counts_of_real_words_and_pairs(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "CHUNK", 2000)  # so that n-grams meet from many chunks
+    rng = np.random.default_rng(3)
+    texts = [" ".join(f"w{int(x)}" for x in rng.zipf(1.3, 60) % 5000) for _ in range(60)] + ["A b\tc", "", None, "b"]
+    target = [i for i in range(len(texts)) if i % 3 == 0]
+    got = domain_scores(docs_df(spark, texts), spark.createDataFrame([(i,) for i in target], "doc_id long")).collect()
+    expected = losses_by_hand(texts, target)
+    assert sorted(r.doc_id for r in got) == list(range(len(texts)))
+    for r in got:
+        assert (r.target_loss, r.background_loss) == (pytest.approx(expected[r.doc_id]) if r.n_tokens else (None, None))
 
 
 def test_license_notices(spark):
