@@ -102,8 +102,9 @@ class Templates:
         out: dict[int, dict[str, tuple[float, int]]] = defaultdict(dict)
         for window, template in self.candidates(hashes) if len(hashes) else ():
             name, wanted = self.known[template]
-            # A window may begin in one text and end in the next; both are looked at.
-            for text in {int(np.searchsorted(firsts + counts, min(at, len(hashes) - 1), "right")) for at in (window, window + 2 * STEP - 1)}:
+            # A window may reach over several short texts; each is looked at.
+            reached = np.searchsorted(firsts + counts, [window, min(window + 2 * STEP, len(hashes)) - 1], "right")
+            for text in range(int(reached[0]), int(reached[1]) + 1):
                 low = max(int(firsts[text]), window - len(wanted))
                 near = hashes[low : min(int(firsts[text] + counts[text]), window + 2 * STEP + len(wanted))]
                 share = float(np.isin(wanted, near).mean())

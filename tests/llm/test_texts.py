@@ -141,6 +141,13 @@ def test_license_notices(spark):
     assert got == {0: ["Apache-2.0"], 1: ["MIT"], 2: ["MIT"], 3: ["MIT"] if containment(mit, texts[3]) >= 0.8 else [], 4: [], 5: [], 6: [], 7: []}
 
 
+def test_short_texts_are_found_whatever_their_neighbours(spark):
+    notice = "Released under the MIT License"
+    texts = [x for n in range(12) for x in (" ".join("abcdefghijklmnopq"[: 4 + n]), notice, "one two three four five")]
+    rows = licenses.license_notices(docs_df(spark, texts).coalesce(1)).collect()
+    assert {r.doc_id for r in rows if r.licenses} == {i for i, t in enumerate(texts) if t == notice}
+
+
 def containment(template, text):
     grams = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in (re.findall(r"\w+", t.lower()) for t in (template, text))]
     return len(grams[0] & grams[1]) / len(grams[0])
