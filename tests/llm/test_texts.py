@@ -141,6 +141,14 @@ def test_license_notices(spark):
     assert got == {0: ["Apache-2.0"], 1: ["MIT"], 2: ["MIT"], 3: ["MIT"] if containment(mit, texts[3]) >= 0.8 else [], 4: [], 5: [], 6: [], 7: []}
 
 
+def test_each_known_license_is_found_and_no_other(spark):
+    cases = [(name, f"Some words before. {notice}. And some after it.") for name, notices in licenses.NOTICES.items() for notice in notices]
+    cases += [("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."), ("CC-BY-4.0", "CC BY 4.0"), ("CC-BY-SA-4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+              ("GPL-3.0", "licensed under the GNU General Public License, version 3"), ("LGPL-2.1", "the GNU Lesser General Public License v2.1")]
+    rows = {r.doc_id: [x.license for x in r.licenses] for r in licenses.license_notices(docs_df(spark, [t for _, t in cases])).collect()}
+    assert [(t, rows[i]) for i, (n, t) in enumerate(cases) if rows[i] != [n]] == []
+
+
 def test_short_texts_are_found_whatever_their_neighbours(spark):
     notice = "Released under the MIT License"
     texts = [x for n in range(12) for x in (" ".join("abcdefghijklmnopq"[: 4 + n]), notice, "one two three four five")]
