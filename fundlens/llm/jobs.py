@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.llm import domain_scores, licenses, merge_automaton, packing, personal_data, repetition, simhash, syncmers
+from fundlens.llm import domain_scores, fill_in_middle, filter_audit, licenses, merge_automaton, packing, personal_data, repetition, simhash, syncmers
 from fundlens.llm.token_store import TokenStore
 from fundlens.llm.tokens import tokenizer_file
 from fundlens.llm.web_archive import WebArchive
@@ -69,6 +69,19 @@ def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from the documents of each language, in every order."""
+    return filter_audit.filter_audit(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle training text, and the text restored from it, as digests."""
+    made = fill_in_middle.fill_in_middle(_table(spark, folder, "documents"))
+    back = fill_in_middle.restored(made["output"], made["form"])
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256"))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document packed into sequences of 1024 tokens, one row per piece."""
     pieces = packing.pack(_table(spark, folder, "documents"), tokenizer_file(BYTE_TOKENIZER))
