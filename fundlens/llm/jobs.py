@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.llm import domain_scores, fill_in_middle, filter_audit, licenses, merge_automaton, packing, personal_data, repetition, simhash, syncmers
+from fundlens.llm.positional_index import PositionalIndex
 from fundlens.llm.token_store import TokenStore
 from fundlens.llm.tokens import tokenizer_file
 from fundlens.llm.web_archive import WebArchive
@@ -69,6 +70,14 @@ def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the benchmark items that it repeats passages of, and how much of it they fill."""
+    found = PositionalIndex.write(_table(spark, folder, "documents")).passages(_table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"), F.size("similar").cast("long").alias("n_similar"))
+
+
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What five quality filters remove from the documents of each language, in every order."""
     return filter_audit.filter_audit(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
