@@ -12,7 +12,9 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from functools import partial
 from itertools import permutations
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.llm.arrow import shared_run_uri, text_chunks
-from fundlens.llm.vocabulary import SHARD_CHARS, Vocabulary, shard_numbers
+from fundlens.llm.vocabulary import Vocabulary, shard_numbers
 
 #: The filters, by the letters that orders are written in.
 FILTERS = {
@@ -34,8 +36,10 @@ MIN_WORDS, MIN_DISTINCT, MAX_CAPITALS = 200, 50, 3
 _SYMBOLS = "#$%&*|"
 _WORDS = re.compile("[^ \t-\r]+")
 
-#: Groups that share out the dictionary: each numbers its own words, however large the corpus.
-_SLOTS = 1 << 16
+#: Characters of text whose words a shard of the matrix numbers together.
+SHARD_CHARS = 8_000_000
+#: Words, counted once for each shard that uses them, that one part of the dictionary numbers.
+PART_WORDS = 1_000_000
 
 _SHARDS = pa.schema([
     ("shard", pa.int64()), ("words", pa.list_(pa.string())), ("doc_id", pa.list_(pa.int64())), ("part", pa.list_(pa.string())),
@@ -80,29 +84,54 @@ def term_matrix(docs: DataFrame) -> DataFrame:
     """The document-term matrix of ``docs`` (doc_id, part, text), in shards written to the shared folder.
 
     Each row is a shard: its documents (doc_id, part, digest, capitals, symbols) and its part of
-    the matrix (row_ends, columns, counts: packed integers). ``terms`` gives the word number of each
-    column that the shard uses; a word has the same number in all shards.
+    the matrix (row_ends, columns, counts: packed integers), with columns of its own. ``terms`` gives
+    the number that the word of each column has in all shards; ``sparse_rows`` puts them together.
 
-    A task numbers the words of its shard by itself, so only one row per shard and distinct word
-    is shuffled. The dictionary is never in one place: each of ``_SLOTS`` groups of words, dealt by
-    hash, counts on its own, and the numbers of different groups never meet.
+    A task numbers the words of its shard by itself, so a word is sent once for each shard that uses
+    it. The dictionary is never in one place: words are dealt by hash to parts of about
+    ``PART_WORDS``, each part numbers its own, and the words that a shard has for one part travel
+    together.
     """
     spark, folder = docs.sparkSession, shared_run_uri(docs.sparkSession, "term-matrix")
     docs.mapInArrow(_local_shards, _SHARDS_SQL).write.parquet(folder)
     shards = spark.read.schema(_SHARDS_SQL).parquet(folder)
-    words = shards.select("shard", F.posexplode("words").alias("column", "word"))
-    words = words.withColumn("slot", F.pmod(F.xxhash64("word"), F.lit(_SLOTS)))
-    in_slot = F.dense_rank().over(Window.partitionBy("slot").orderBy("word")).cast("long")
-    terms = words.select("shard", "column", (in_slot * _SLOTS + F.col("slot")).alias("term"))
-    by_column = F.array_sort(F.collect_list(F.struct("column", "term")))
-    terms = terms.groupBy("shard").agg(by_column["term"].alias("terms"))
+    n_words = shards.agg(F.sum(F.size("words"))).first()[0] or 0
+    parts = 1 + n_words // PART_WORDS
+    dealt = shards.select("shard", "words").mapInArrow(partial(_dealt, parts), "piece int, shard long, columns binary, words string")
+    numbered = dealt.groupBy("piece").applyInArrow(lambda piece: _numbered(parts, piece), "shard long, columns binary, terms binary")
+    terms = numbered.groupBy("shard").agg(F.collect_list(F.struct("columns", "terms")).alias("terms"))
     return shards.drop("words").join(terms, "shard", "left")
 
 
+def _dealt(parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each shard's words by the part of the dictionary that numbers them, joined by spaces."""
+    for batch in batches:
+        for shard, words in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            part = np.fromiter((crc32(w.encode()) % parts for w in words), np.int64, len(words))
+            order = np.argsort(part, kind="stable").astype(np.int32)
+            used, starts = np.unique(part[order], return_index=True)
+            columns = np.split(order, starts[1:]) if len(used) else []
+            yield pa.RecordBatch.from_pydict({
+                "piece": pa.array(used, pa.int32()), "shard": pa.array([shard] * len(used), pa.int64()),
+                "columns": pa.array([c.tobytes() for c in columns], pa.binary()), "words": pa.array([" ".join([words[i] for i in c]) for c in columns], pa.string()),
+            })
+
+
+def _numbered(parts: int, piece: pa.Table) -> pa.Table:
+    """Numbers the words of one part of the dictionary, in the order of the shards, so that a repeated run gives the same."""
+    piece, vocabulary = piece.sort_by("shard"), Vocabulary()
+    first = piece.column("piece")[0].as_py()
+    terms = [(vocabulary.numbers(_WORDS, w.as_py()).astype(np.int64) * parts + first).tobytes() for w in piece.column("words")]
+    return pa.table({"shard": piece.column("shard"), "columns": piece.column("columns"), "terms": pa.array(terms, pa.binary())})
+
+
 def sparse_rows(shard: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A shard's compressed sparse rows: where each row starts (and the last ends), term numbers and counts."""
     ends, columns, counts = (np.frombuffer(shard[c].as_py(), t) for c, t in (("row_ends", np.int64), ("columns", np.int32), ("counts", np.int32)))
-    terms = shard["terms"].values.to_numpy() if shard["terms"].is_valid else np.array([], np.int64)
+    pieces = [(np.frombuffer(x["columns"], np.int32), np.frombuffer(x["terms"], np.int64)) for x in shard["terms"].as_py() or []]
+    terms = np.zeros(sum(len(c) for c, _ in pieces), np.int64)
+    for used, numbers in pieces:
+        terms[used] = numbers
     return np.append(0, ends), terms[columns], counts
 
 

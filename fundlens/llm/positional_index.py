@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.llm.arrow import shared_run_uri, text_chunks
-from fundlens.llm.vocabulary import SHARD_CHARS, Vocabulary, shard_numbers
+from fundlens.llm.vocabulary import Vocabulary, shard_numbers
 
 #: Words of lower-cased UTF-8: digits, letters and everything beyond ASCII.
 _WORDS = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -31,6 +31,8 @@ _WORDS = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 WINDOW, MOVED = 10, 2
 #: Words of benchmark items that are searched for at a time; bounds what is sent to the tasks.
 BLOCK_WORDS = 1_000_000
+#: Characters of text that a shard of the index covers.
+SHARD_CHARS = 4_000_000
 #: Places that a task follows up at a time.
 _AT_ONCE = 2_000_000
 

@@ -7,10 +7,6 @@ import re
 import numpy as np
 from pyspark import TaskContext
 
-#: Characters of text whose words share one numbering; bounds what a task holds at a time.
-SHARD_CHARS = 8_000_000
-
-
 class Vocabulary(dict):
     """Words, each with its number in the order of first appearance."""
 

@@ -7,6 +7,7 @@ from itertools import permutations
 import pytest
 from corpus_rows import ODD_TEXTS, docs_df
 
+from fundlens.llm import filter_audit as filter_audit_module
 from fundlens.llm.filter_audit import filter_audit, sparse_rows, term_matrix
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -71,7 +72,8 @@ def test_odd_rows(spark):
     assert filter_audit(docs.limit(0), labels).collect() == []
 
 
-def test_words_have_one_number_in_all_shards(spark):
+def test_words_have_one_number_in_all_shards(spark, monkeypatch):
+    monkeypatch.setattr(filter_audit_module, "PART_WORDS", 2)
     texts = ["a b b", "b c c c b", "", "a c c c"]
     docs = docs_df(spark, texts).selectExpr("doc_id", "lang as part", "text").repartition(4, "doc_id")
     shards = term_matrix(docs).toArrow()
