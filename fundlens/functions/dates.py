@@ -6,14 +6,14 @@ One parser handles all of them; only the year rule differs between price and div
 
 Parsing runs in two steps so that the text is cleaned and split once per cell:
 ``date_parts`` turns the text into integers (part count, year, month, day) and
-``date_from_parts`` applies a year rule and builds the date. ``with_parsed_dates`` runs the
-steps as two projections of a DataFrame (the fast path); ``parse_exchange_date`` binds them
-inside one Column expression, for use where no projection is possible, such as in a lambda.
+``date_from_parts`` applies a year rule and builds the date. Run them as two projections of a
+DataFrame where you can; ``parse_exchange_date`` binds them inside one Column expression, for use
+where no projection is possible, such as in a lambda.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fundlens import params
@@ -84,15 +84,3 @@ def parse_price_date(col: Column) -> Column:
 
 def parse_dividend_date(col: Column) -> Column:
     return parse_exchange_date(col, "dividend")
-
-
-def with_parsed_dates(df: DataFrame, outputs: dict[str, tuple[Column, str]], keep: list[str]) -> DataFrame:
-    """``df``'s ``keep`` columns plus one date column per ``outputs`` entry ``name: (text, rule)``.
-
-    Two projections: the first splits each text once, the second builds the dates, so the
-    cleaning of a cell is never repeated for each use of its parts.
-    """
-    staged = df.select(*keep, *[date_parts(src).alias(f"_parts_{name}") for name, (src, _) in outputs.items()])
-    return staged.select(
-        *keep, *[date_from_parts(F.col(f"_parts_{name}"), rule).alias(name) for name, (_, rule) in outputs.items()]
-    )

@@ -194,11 +194,12 @@ def merge_same_day_dividends(dividend_responses: DataFrame, keep_landed: bool =
 
     Identical rows inside a reply are separate real payments and are added; a reply that
     landed twice is one response and is merged once. Nothing is merged across responses:
-    where one request landed in several different replies, the last to land is taken.
+    where one request landed in several different replies, the last to land is taken. A sum that
+    the stored type can't hold is NULL.
     """
     events = clean_dividends(dividend_responses, keep_landed=True)
     replies = events.groupBy("ticker", "fetched_at", "ex_date", "landed_at", "reply").agg(
-        F.sum("cash_dividend").cast("decimal(12,4)").alias("cash_dividend"),
+        F.sum("cash_dividend").try_cast("decimal(12,4)").alias("cash_dividend"),
         F.min_by(F.struct("short_name", "record_date", "payable_date"), "pos").alias("first"),
     )
     last = F.max(F.struct("landed_at", "reply", "cash_dividend", "first")).alias("last")

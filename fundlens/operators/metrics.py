@@ -188,7 +188,7 @@ def series_frame(
     if adjust_dividends:
         d12 = F.col("dividend_12m_raw").cast("double")
     else:
-        d12 = F.col("dividend_12m_raw").cast(schemas.ADJUSTED_DECIMAL)
+        d12 = F.col("dividend_12m_raw").try_cast(schemas.ADJUSTED_DECIMAL)
     s = s.withColumn("dividend_12m", d12)
     s = s.withColumn(
         "dividend_yield_12m", F.try_divide(F.col("dividend_12m").cast("double"), F.col("adjusted_close"))

@@ -104,11 +104,16 @@ def run_log(status: DataFrame) -> DataFrame:
 
 
 def apply_empty_month_cutoff(status: DataFrame) -> DataFrame:
-    """Keep each ticker's months before its stop.
+    """Keep each ticker's months before its stop (see ``judged_months``)."""
+    return judged_months(status).filter(~F.col("stopped")).drop("stopped")
+
+
+def judged_months(status: DataFrame) -> DataFrame:
+    """Each month with a usable reply, and whether the backfill had ``stopped`` by then.
 
     Months with only failed requests are left out and neither extend nor reset a run of empty
     months. Before the first month with valid rows nothing counts; after it, the second empty
-    month of a run is the stop, and that month and all later ones are dropped.
+    month of a run is the stop, for that month and all later ones.
     """
     judged = status.filter(F.col("body").isNotNull())
     w = Window.partitionBy("ticker").orderBy("month")
@@ -118,8 +123,8 @@ def apply_empty_month_cutoff(status: DataFrame) -> DataFrame:
         "last_valid", F.max(F.when(F.col("valid_rows") > 0, F.col("idx"))).over(cum)
     )
     is_stop = (F.col("valid_rows") == 0) & (F.col("idx") - F.col("last_valid") == params.EMPTY_MONTHS_STOP)
-    judged = judged.withColumn("stopped", F.max(F.coalesce(is_stop, F.lit(False)).cast("int")).over(cum))
-    return judged.filter(F.col("stopped") == 0).drop("idx", "last_valid", "stopped")
+    stopped = F.max(F.coalesce(is_stop, F.lit(False))).over(cum)
+    return judged.withColumn("stopped", stopped).drop("idx", "last_valid")
 
 
 def empty_month_cutoff(price_responses: DataFrame) -> DataFrame:
@@ -133,18 +138,13 @@ def stale_prices(price_responses: DataFrame, prices: DataFrame) -> DataFrame:
     A ticker's newest landed month is its latest month whose newest usable response has at
     least one row that cleaning accepts. ``months_behind`` counts calendar months from the
     month of the last stored trade date to that month; it is NULL for a ticker with no stored
-    prices at all. Tickers that are up to date are left out. Both sides are reduced to one
-    row per ticker before the join. ``stopped`` tells whether the empty-month rule drops the
+    prices at all. Tickers that are up to date are left out. The replies are judged once, and
+    both sides are reduced to one row per ticker before the join. ``stopped`` tells whether the empty-month rule drops the
     newest landed month: ingestion then leaves it out on purpose, and no rerun will fill it.
     """
-    landed = month_status(price_responses).filter(F.col("valid_rows") > 0).groupBy("ticker").agg(F.max("month").alias("newest_landed_month"))
-    kept = (
-        empty_month_cutoff(price_responses)
-        .filter(F.col("valid_rows") > 0)
-        .groupBy("ticker")
-        .agg(F.max("month").alias("newest_kept_month"))
+    landed = judged_months(month_status(price_responses)).filter(F.col("valid_rows") > 0).groupBy("ticker").agg(
+        F.max("month").alias("newest_landed_month"), F.max(F.when(~F.col("stopped"), F.col("month"))).alias("newest_kept_month")
     )
-    landed = landed.join(kept, "ticker", "left")
     stored = (
         prices.select(canonical_ticker(F.col("ticker")).alias("ticker"), "trade_date")
         .groupBy("ticker")

@@ -24,10 +24,6 @@ _SELECTED = (
 )
 _CATEGORY = "lower(trim(category))"
 _FUND_TICKER = "upper(trim(ticker))"
-_METRICS = (
-    "ticker, trade_date, adjusted_close, daily_return, daily_return_tri, total_return, tri_total_return, "
-    "vol_252, sharpe_252d, drawdown, mdd, dividend_12m, dividend_yield_12m"
-)
 _REPORTING = (
     "ticker, trade_date, adjusted_close, daily_return, tri_total_return, vol_252, sharpe_252d, drawdown, mdd, "
     "dividend_12m, dividend_yield_12m"
@@ -52,16 +48,6 @@ def _fund_labels() -> str:
 
 REPORT_SQL: dict[str, str] = {
     "metrics_projection": over_series(f"SELECT {_REPORTING} FROM m"),
-    "latest_snapshot": over_series(
-        f"SELECT {', '.join('m.' + c.strip() for c in _METRICS.split(','))} FROM m "
-        "JOIN (SELECT ticker, max(trade_date) AS last_date FROM m GROUP BY ticker) l "
-        "ON l.ticker = m.ticker AND l.last_date = m.trade_date"
-    ),
-    "latest_total_return": over_series(
-        "SELECT m.ticker, m.trade_date, m.total_return, m.tri_total_return FROM m "
-        "JOIN (SELECT ticker, max(trade_date) AS last_date FROM m GROUP BY ticker) l "
-        "ON l.ticker = m.ticker AND l.last_date = m.trade_date"
-    ),
     "filter_tickers_dates": over_selection("SELECT ticker, trade_date, tri_total_return, drawdown FROM selected"),
     "attach_category": over_series(
         f"SELECT m.ticker, m.trade_date, f.name, f.category FROM m LEFT JOIN ({_fund_labels()}) f "

@@ -197,8 +197,12 @@ def month_responses(price_responses: DataFrame, valid_row: Callable[[Column], Co
     )
 
 
-def quarantine_responses(price_responses: DataFrame, dividend_responses: DataFrame) -> DataFrame:
-    """Distinct landed rows of either feed that are failed requests or undecodable bodies."""
+def quarantine_responses(price_responses: DataFrame, dividend_responses: DataFrame, keep_origin: bool = False) -> DataFrame:
+    """Distinct landed rows of either feed that are failed requests or undecodable bodies.
+
+    With ``keep_origin`` also ``landed_at`` and ``digest``, a hash of the whole landed row, so that
+    rows which differ only in their body or landing time can be told apart.
+    """
 
     def one(df: DataFrame, feed: str) -> DataFrame:
         bad = df.filter(~is_usable(F.col("ok"), F.col("body"))).dropDuplicates()
@@ -208,6 +212,7 @@ def quarantine_responses(price_responses: DataFrame, dividend_responses: DataFra
             F.col("month") if feed == "price" else F.lit(None).cast(T.DateType()).alias("month"),
             "fetched_at",
             failure_reason(F.col("ok"), F.col("body")).alias("reason"),
+            *([F.col("landed_at"), F.sha2(F.to_json(F.struct(*df.columns)), 256).alias("digest")] if keep_origin else []),
         )
 
     return one(price_responses, "price").unionByName(one(dividend_responses, "dividend"))

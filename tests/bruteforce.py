@@ -167,6 +167,41 @@ def cutoff(status):
     return kept
 
 
+def ingested_prices(responses, stored):
+    """{(ticker, trade_date): close} after a backfill run over ``responses``."""
+    status, out = month_status(responses), {(r["ticker"], r["trade_date"]): r["close"] for r in stored}
+    newest = sorted((status[k][0] for k in cutoff(status)), key=lambda r: (r["fetched_at"], r["landed_at"]))
+    for r in newest:
+        for _, cells in data_rows(usable(r), 9):
+            if (row := type_price(cells)) is not None:
+                out[(canonical(r["ticker"]), row["trade_date"])] = row["close"]
+    return out
+
+
+def dividend_cash(cells):
+    """The cash in cell 5, or else in the first later cell that looks like an amount."""
+    if parse_number(cells[5], 38, 10) is not None:
+        return parse_number(cells[5], 12, 4)
+    for c in cells[6:]:
+        t = (c or "").replace(",", "").strip()
+        if re.fullmatch(r"-?[0-9]+\.[0-9]+", t) and len(t) <= 12:
+            return parse_number(t, 12, 4)
+    return None
+
+
+def ingested_dividends(responses, stored):
+    """{(ticker, ex_date): cash} after merging ``responses``: payments of one reply add up, a newer reply replaces."""
+    out = {(r["ticker"], r["ex_date"]): r["cash_dividend"] for r in stored}
+    for r in sorted(distinct(responses), key=lambda r: (r["fetched_at"], r["landed_at"])):
+        paid = defaultdict(Decimal)
+        for _, cells in data_rows(usable(r) or {}, 6):
+            day, cash = parse_date(cells[2], "dividend"), dividend_cash(cells)
+            if day is not None and cash is not None:
+                paid[(canonical(r["ticker"]), day)] += cash
+        out.update(paid)
+    return out
+
+
 def series_metrics(prices, dividends, threshold=0.25, adjust_dividends=False):
     """Every metric of every series row, by (ticker, trade_date)."""
     by_ticker = defaultdict(list)

@@ -11,7 +11,9 @@ from fundlens.operators import cleaning, episodes, months
 from fundlens.operators import metrics as M
 from fundlens.plans import ingest
 from fundlens.sources import responses as R
+from fundlens.sources.store import TableStore
 from fundlens.sources.tables import read_named
+from helpers import approx
 
 SAMPLES = ["sf0.001", "odd"]
 
@@ -115,6 +117,27 @@ def test_keyed_upsert(tables):
             assert r == {**stored[k], "action": "untouched"}
 
 
+def test_ingest_history(tables, spark, scratch):
+    dfs, py = tables
+    prices, dividends = ingest.run_ingest_history(
+        TableStore(spark, scratch), dfs["price_responses"], dfs["dividend_responses"], dfs["prices"], dfs["dividends"]
+    )
+    got = {tuple(r)[:3]: r.amount for r in ingest.stored_keys(prices, dividends).collect()}
+    want = {("prices", *k): v for k, v in B.ingested_prices(py["price_responses"], py["prices"]).items()}
+    want |= {("dividends", *k): v for k, v in B.ingested_dividends(py["dividend_responses"], py["dividends"]).items()}
+    assert got == want
+
+
+def test_latest_rows(tables):
+    dfs, py = tables
+    want = B.series_metrics(py["prices"], py["dividends"])
+    last = {ticker: day for ticker, day in sorted(want)}
+    got = {r.ticker: r for r in M.latest_snapshot(M.daily_metrics(dfs["prices"], dfs["dividends"])).collect()}
+    assert {t: r.trade_date for t, r in got.items()} == last
+    for t, day in last.items():
+        assert all(approx(got[t][c], want[t, day][c], 1e-6) for c in ("total_return", "tri_total_return", "mdd", "vol_252"))
+
+
 @pytest.mark.parametrize("adjust", [False, True])
 def test_metrics(tables, adjust):
     dfs, py = tables

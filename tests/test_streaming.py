@@ -2,6 +2,7 @@ import glob
 import os
 import shutil
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -86,3 +87,48 @@ def test_batch_leaves_other_buckets_alone(spark, scratch):
     assert refresher.prices().count() == 13 and refresher.prices().filter("ticker = 'T3'").count() == 2
     got = refresher.metrics().filter("trade_date = date'2024-01-03'").collect()
     assert [(r.ticker, round(r.daily_return, 9)) for r in got] == [("T3", 0.2)]
+
+
+def test_a_store_keeps_its_number_of_buckets(spark, scratch):
+    prices, dividends = prices_df(spark, [("A", "2024-01-02", 10)]), dividends_df(spark, [])
+    refresh.IncrementalRefresh(TableStore(spark, scratch), prices, dividends, buckets=4)
+    with pytest.raises(ValueError, match="4 ticker buckets, not 8"):
+        refresh.IncrementalRefresh(TableStore(spark, scratch), prices, dividends, buckets=8)
+    assert refresh.IncrementalRefresh(TableStore(spark, scratch), prices, dividends, buckets=4).prices().count() == 1
+
+
+def test_stream_stopped_after_every_commit(spark, scratch, monkeypatch):
+    """Each start is stopped one commit later than the one before, until nothing is left to do."""
+    body = lambda *closes: {"data": [[f"113/01/{3 + i:02d}", "1", "1", "1", "1", "1", c, "0", "1"] for i, c in enumerate(closes)]}
+    paid = lambda cash: {"data": [["A", "n", "113/01/03", "", "", cash]]}
+    prices = responses_df(spark, [("A", "2024-01-01", at("2024-01-04"), True, body("12"), at("2024-01-04"))])
+    more = responses_df(spark, [("A", "2024-01-01", at("2024-01-05"), True, body("12", "15"), at("2024-01-05"))])
+    dividends = responses_df(spark, [("A", None, at("2024-01-05"), True, paid("1.5"), at("2024-01-05"))])
+    land_p, land_d, state = (os.path.join(scratch, x) for x in ("p", "d", "state"))
+    _land(prices, land_p, 1)
+    _land(more, land_p, 1, start=1)
+    _land(dividends, land_d, 1)
+    base_p, base_d = prices_df(spark, [("A", "2024-01-02", 10), ("B", "2024-01-02", 7)]), dividends_df(spark, [("A", "2024-01-03", 1)])
+
+    commit, left = TableStore._commit, [0]
+
+    def stopping(self, table, version):
+        if left[0] == 0:
+            raise RuntimeError("stopped")
+        left[0] -= 1
+        commit(self, table, version)
+
+    monkeypatch.setattr(TableStore, "_commit", stopping)
+    stops, allowed = 0, 8  # the first start makes the store's nine tables
+    while True:
+        left[0] = allowed
+        try:
+            got = refresh.incremental_refresh(spark, land_p, land_d, base_p, base_d, state)
+            break
+        except Exception as error:
+            assert "stopped" in str(error)
+            stops, allowed = stops + 1, 1 if stops == 0 else allowed + 1
+    assert stops >= 5
+    p = prices_df(spark, [("A", "2024-01-02", 10), ("A", "2024-01-04", 15), ("A", "2024-01-03", 12), ("B", "2024-01-02", 7)])
+    want = M.daily_metrics(p, dividends_df(spark, [("A", "2024-01-03", 1.5)]))
+    assert sorted(map(tuple, _rounded(got).collect())) == sorted(map(tuple, _rounded(want).collect()))
