@@ -11,15 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens import schemas
-from fundlens.operators import backtests, cleaning, episodes, indicators, months, reports, universe, versions
+from fundlens import params, schemas
+from fundlens.operators import anomalies, backtests, cleaning, comparisons, episodes, indicators, months, reports, universe, versions
 from fundlens.operators import metrics as M
 from fundlens.plans import ingest, nightly, publish
 from fundlens.session import run_dir
 from fundlens.sources import responses as R
 from fundlens.sources.store import TableStore
 from fundlens.sources.tables import read_named, table_scan as _table_scan
-from fundlens.streaming import refresh
+from fundlens.streaming import outages, refresh
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -153,10 +153,41 @@ def technical_indicators(spark, folder):
     return indicators.technical_indicators(M.adjusted_close(*_pd(spark, folder)))
 
 
+def holding_period_outcomes(spark, folder):
+    return backtests.holding_periods(M.metric_columns(*_pd(spark, folder), "tri_total_return"))
+
+
+def similar_funds(spark, folder):
+    return comparisons.similar_funds(M.metric_columns(*_pd(spark, folder), "daily_return_tri"))
+
+
+def unusual_returns(spark, folder):
+    return anomalies.unusual_returns(M.metric_columns(*_pd(spark, folder), "daily_return_tri"))
+
+
+def missed_sessions(spark, folder):
+    return anomalies.missed_sessions(_t(spark, folder, "prices"))
+
+
+def dividend_rhythm(spark, folder):
+    return reports.dividend_rhythm(_t(spark, folder, "dividends"))
+
+
 # Reports over the selected period.
 
+def _selected_once(spark: SparkSession, folder: str) -> DataFrame:
+    """The selected days with their total return index, written down for jobs that read them more than once."""
+    store = _store(spark)
+    store.write("selected", _selected(spark, folder).select("ticker", "trade_date", "tri_total_return"))
+    return store.read("selected")
+
+
 def category_portfolio_backtest(spark, folder):
-    return backtests.category_portfolios(_selected(spark, folder), _t(spark, folder, "funds"))
+    return backtests.category_portfolios(_selected_once(spark, folder), _t(spark, folder, "funds"))
+
+
+def benchmark_comparison(spark, folder):
+    return comparisons.benchmark_comparison(_selected_once(spark, folder))
 
 
 def savings_plan_backtest(spark, folder):
@@ -363,6 +394,14 @@ def price_history_versions(spark, folder):
     return store.read("price_versions")
 
 
+def restated_returns(spark, folder):
+    """Compares the state at the default moment with now, from the landed replies of both feeds alone."""
+    paid = _t(spark, folder, "dividend_responses")
+    none_stored = spark.createDataFrame([], schemas.DIVIDENDS)
+    then, now = (ingest.ingest_dividend_history(r, none_stored) for r in (paid.filter(F.col("fetched_at") <= F.lit(params.KNOWN_AT)), paid))
+    return versions.restated_returns(price_history_versions(spark, folder), then, now)
+
+
 def refresh_latest_bars(spark, folder):
     store = _store(spark)
     merged = ingest.refresh_latest_bars(_t(spark, folder, "price_responses"), _t(spark, folder, "prices"))
@@ -410,3 +449,7 @@ def incremental_refresh(spark, folder):
 
 def incremental_dividend_refresh(spark, folder):
     return refresh.incremental_dividend_refresh_from_folder(spark, folder, run_dir(spark))
+
+
+def late_replies(spark, folder):
+    return outages.late_replies(spark, folder, run_dir(spark), files="price_responses.parquet")

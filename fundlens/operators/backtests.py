@@ -6,6 +6,8 @@ Both read the total return index of the selected days: a fund's *worth* is
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,6 +82,33 @@ def category_portfolios(selected: DataFrame, funds: DataFrame) -> DataFrame:
     return days.select("category", "trade_date", "n_funds", "value", drawdown.alias("drawdown"))
 
 
+def holding_periods(metrics: DataFrame, years: Iterable[int] = (1, 3, 5)) -> DataFrame:
+    """What holding a fund for some years returned, over every day that it could be bought on.
+
+    A purchase is sold on the fund's first row on or after the same calendar day ``years`` later
+    (28 February for the 29th); without one it doesn't count. Returns are not annualised, and a
+    loss is a return below minus a billionth, so that rounding makes none.
+
+    Purchases wait among the fund's own rows, newest first, at the day they are due: the last row
+    seen before one is its sale. So each fund is walked once, and nothing is joined.
+    """
+    rows = metrics.select("ticker", "trade_date", _worth().alias("worth"))
+    due = rows.select("*", F.explode(F.array(*[F.lit(int(y)) for y in years])).alias("years")).select(
+        "ticker", F.add_months("trade_date", F.col("years") * 12).alias("trade_date"), "years", F.col("worth").alias("bought_at")
+    )
+    newest_first = Window.partitionBy("ticker").orderBy(F.col("trade_date").desc(), F.col("years").isNotNull())
+    seen = F.last("worth", ignorenulls=True).over(newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    held = rows.unionByName(due, allowMissingColumns=True).withColumn("sold_at", seen).filter("years is not null and sold_at is not null")
+    held = held.select("ticker", "years", (F.col("sold_at") / F.col("bought_at") - 1).alias("gain"))
+    return held.groupBy("ticker", "years").agg(
+        F.count(F.lit(1)).alias("n_purchases"),
+        F.min("gain").alias("worst"),
+        F.median("gain").alias("median"),
+        F.max("gain").alias("best"),
+        F.avg((F.col("gain") < -1e-9).cast("double")).alias("loss_share"),
+    )
+
+
 def _sum(terms: Column, value) -> Column:
     return F.aggregate(terms, F.lit(0.0), lambda total, term: total + value(term))
 

@@ -21,6 +21,11 @@ from fundlens.operators.universe import fund_labels
 
 _ROOT = math.sqrt(params.TRADING_DAYS)
 
+# Months between payments that funds use, the days of a month, and the newest gaps that are looked at.
+PAYOUT_MONTHS = (1, 2, 3, 4, 6, 12)
+DAYS_PER_MONTH = 30.4375
+RECENT_GAPS = 4
+
 
 def filter_tickers_dates(
     metrics: DataFrame,
@@ -185,3 +190,24 @@ def dividend_calendar(dividends: DataFrame) -> DataFrame:
         F.datediff("payable_date", "ex_date").alias("days_to_payment"),
         F.datediff("ex_date", F.lag("ex_date").over(by_ex)).alias("days_since_previous"),
     )
+
+
+def dividend_rhythm(dividends: DataFrame, as_of: dt.date = params.DIVIDENDS_AS_OF) -> DataFrame:
+    """How often each ticker pays, when its next ex-date is due and how many days that is overdue.
+
+    The median of the latest four gaps between ex-dates gives the interval: the number of months
+    among ``PAYOUT_MONTHS`` that comes nearest to it, so a few shifted dates don't matter. A ticker
+    with a single payment has no interval yet. Payments of nothing don't count.
+    """
+    paid = dividends.filter((F.col("cash_dividend") > 0) & (F.col("ex_date") <= F.lit(as_of))).select("ticker", "ex_date")
+    by_date, newest_first = (Window.partitionBy("ticker").orderBy(F.col("ex_date").asc() if up else F.col("ex_date").desc()) for up in (True, False))
+    gap = F.datediff("ex_date", F.lag("ex_date").over(by_date))
+    paid = paid.select("ticker", "ex_date", gap.alias("gap"), F.row_number().over(newest_first).alias("age"))
+    tickers = paid.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("n_payments"), F.max("ex_date").alias("last_ex_date"), F.median(F.when(F.col("age") <= RECENT_GAPS, F.col("gap"))).alias("gap")
+    )
+    distances = [F.struct(F.abs(F.col("gap") - F.lit(m * DAYS_PER_MONTH)).alias("off"), F.lit(m).alias("months")) for m in PAYOUT_MONTHS]
+    tickers = tickers.withColumn("interval_months", F.when(F.col("gap").isNotNull(), F.array_min(F.array(*distances))["months"]))
+    tickers = tickers.withColumn("next_ex_date", F.add_months("last_ex_date", F.col("interval_months")))
+    overdue = F.when(F.col("next_ex_date").isNotNull(), F.greatest(F.datediff(F.lit(as_of), "next_ex_date"), F.lit(0)))
+    return tickers.select("ticker", "n_payments", "last_ex_date", "interval_months", "next_ex_date", overdue.alias("days_overdue"))

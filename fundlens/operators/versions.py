@@ -1,12 +1,15 @@
-"""The history of corrections: every version of each daily price row, with its time of validity."""
+"""The history of corrections: every version of each price row, and what restating it did to returns."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens import params, schemas
 from fundlens.operators import cleaning
+from fundlens.operators import metrics as M
 from fundlens.sources import responses as R
 
 VALUES = cleaning.PRICE_COLUMNS[2:]
@@ -53,3 +56,31 @@ def price_versions(price_responses: DataFrame) -> DataFrame:
         F.lead("fetched_at").over(by_time).alias("known_to"),
         "state.*",
     )
+
+
+def restated_returns(
+    versions: DataFrame, dividends_then: DataFrame, dividends_now: DataFrame, known_at: dt.datetime = params.KNOWN_AT
+) -> DataFrame:
+    """How far later corrections changed the total return that each ticker showed at ``known_at``.
+
+    ``versions`` is the result of ``price_versions``; ``dividends_then`` and ``dividends_now`` are the
+    payments known at that moment and now. One row per ticker with a price at that moment:
+    trade_date (its last day then), the total return on that day as it was (tri_then) and as it is
+    now (tri_now), and changed_days, the days up to it whose close was corrected or added since.
+    """
+    known = F.col("known_from") <= F.lit(known_at)
+    then = versions.filter(known & (F.col("known_to").isNull() | (F.col("known_to") > F.lit(known_at))))
+    now = versions.filter(F.col("known_to").isNull())
+
+    def returns(prices: DataFrame, dividends: DataFrame, name: str) -> DataFrame:
+        return M.metric_columns(prices, dividends, "tri_total_return").withColumnRenamed("tri_total_return", name)
+
+    last = returns(then, dividends_then, "tri_then").groupBy("ticker").agg(
+        F.max("trade_date").alias("last_day"), F.max_by("tri_then", "trade_date").alias("tri_then")
+    )
+    close_then, close_now = (df.select(*schemas.PRICE_KEY, F.col("close").alias(name)) for df, name in ((then, "close_then"), (now, "close_now")))
+    changed = close_now.join(close_then, schemas.PRICE_KEY, "left").filter(~F.col("close_now").eqNullSafe(F.col("close_then")))
+    days = returns(now, dividends_now, "tri_now").join(changed.select(*schemas.PRICE_KEY, F.lit(1).alias("changed")), schemas.PRICE_KEY, "left")
+    return last.join(days, "ticker").filter("trade_date <= last_day").groupBy("ticker", F.col("last_day").alias("trade_date"), "tri_then").agg(
+        F.max(F.when(F.col("trade_date") == F.col("last_day"), F.col("tri_now"))).alias("tri_now"), F.count("changed").alias("changed_days")
+    )

@@ -32,6 +32,9 @@ DIVIDEND_ROW_CELLS = 6
 # After a ticker's first month with data, this many empty months in a row end its history.
 EMPTY_MONTHS_STOP = 2
 
+# Hours without a usable reply from which a failed request counts as late.
+LATE_HOURS = 6.0
+
 # Ticker buckets of each table that the incremental refresh keeps.
 TICKER_BUCKETS = 64
 
@@ -39,6 +42,9 @@ TICKER_BUCKETS = 64
 DATE_FROM = dt.date(2019, 1, 1)
 DATE_TO = dt.date(2027, 1, 8)
 AS_OF = dt.date(2027, 1, 8)
+KNOWN_AT = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)
+BENCHMARK = "0070"
+DIVIDENDS_AS_OF = dt.date(2026, 9, 30)
 BACKFILL_START = dt.date(2019, 1, 1)
 BACKFILL_END = dt.date(2100, 12, 31)
 RUN_TS = dt.datetime(2027, 1, 9, 0, 0, 0, tzinfo=dt.timezone.utc)
