@@ -13,8 +13,9 @@ import hashlib
 import math
 import random
 import re
+from bisect import bisect_left, insort
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import pandas as pd
 import pyarrow as pa
@@ -39,6 +40,11 @@ _AT_NAME = re.compile(r"[\w.%+-]{1,64}\Z")
 _AT_HOST = re.compile(r"[\w-]{1,63}(?:(?:\.| ?[\[({] ?(?:dot|\.) ?[\])}] ?| dot )[\w-]{1,63}){1,6}", re.I)
 _NUMBER = re.compile(r"[+(]{0,2}[0-9](?:[ ().\[\]/:-]{0,3}[0-9]){6,}")
 _GROUPS = re.compile(r"[0-9]+")
+#: Digit groups that one number may be written in.
+_MOST_GROUPS = 7
+_SHAPE = str.maketrans("123456789", "000000000")
+#: Traits whose scores a worker remembers; past it the memory starts afresh.
+_KNOWN = 200_000
 
 #: Words before a number or address that tell what it is.
 _HINTS = {
@@ -82,71 +88,123 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(out)
 
 
-def candidates(text: str) -> Iterator[tuple[Span, list[float]]]:
-    """Stretches that could be personal data, each with its features."""
+def _overlaps(taken: list[tuple[int, int]], start: int, end: int) -> bool:
+    """Whether a stretch touches any of the ``taken`` ones, which are in order and apart from each other."""
+    at = bisect_left(taken, (end,))
+    return at > 0 and taken[at - 1][1] > start
+
+
+def candidates(text: str, taken: list[tuple[int, int]] = ()) -> Iterator[tuple[Span, tuple]]:
+    """Stretches outside the ``taken`` ones that could be personal data, each with its traits.
+
+    A row of numbers may hold several finds side by side, so every stretch of neighbouring digit
+    groups is proposed whose digits fit a kind, also where such stretches overlap.
+    """
     for m in _AT.finditer(text):
         name, host = _AT_NAME.search(text[max(0, m.start() - 64) : m.start()]), _AT_HOST.match(text, m.end())
-        if name and host:
-            span = (m.start() - len(name[0]), 0, host.end())
-            yield span, _features(text, span)
-    for m in _NUMBER.finditer(text):
-        for kind in (1, 2, 3):
-            yield (span := (m.start(), kind, m.end())), _features(text, span)
+        if name and host and not _overlaps(taken, start := m.start() - len(name[0]), host.end()):
+            yield (start, 0, host.end()), _traits(text, start, 0, host.end(), 0, 0, _hints(text, start))
+    for run in _NUMBER.finditer(text):
+        groups = [g.span() for g in _GROUPS.finditer(text, *run.span())]
+        free = [not _overlaps(taken, *g) for g in groups]
+        for i, (start, _) in enumerate(groups):
+            hints, n_digits = None, 0
+            while start > run.start() and text[start - 1] in "+(":
+                start -= 1
+            for j in range(i, min(i + _MOST_GROUPS, len(groups))):
+                end = groups[j][1]
+                n_digits += end - groups[j][0]
+                if n_digits > 19 or not free[j]:
+                    break
+                kinds = [k for k, fits in ((1, j - i == 3 and n_digits <= 12), (2, n_digits >= 12), (3, 7 <= n_digits <= 15)) if fits]
+                if kinds:
+                    hints = hints or _hints(text, start)
+                    before, after = (groups[k][1] - groups[k][0] if 0 <= k < len(groups) else 0 for k in (i - 1, j + 1))
+                    for kind in kinds:
+                        if kind != 2 or luhn(_digits(text[start:end])):
+                            yield (start, kind, end), _traits(text, start, kind, end, before, after, hints)
+
+
+def _hints(text: str, start: int) -> tuple[int, ...]:
+    """What the last words before a place say that comes next."""
+    words = _BEFORE.findall(text[max(0, start - 40) : start].lower())[-4:]
+    return tuple(sorted({_HINT[w] for w in words if w in _HINT}))
 
 
-def _features(text: str, span: Span) -> list[float]:
-    start, kind, end = span
+def _traits(text: str, start: int, kind: int, end: int, before: int, after: int, hints: tuple[int, ...]) -> tuple:
+    """All that a candidate is judged by: few enough that most candidates of a text share theirs with others."""
     found = text[start:end]
-    groups = _GROUPS.findall(found) or [""]
-    digits, sizes = "".join(groups), [len(g) for g in groups]
-    words = _BEFORE.findall(text[max(0, start - 40) : start].lower())[-4:]
-    hints = [0.0] * len(_HINTS)
-    for w in words:
-        if w in _HINT:
-            hints[_HINT[w]] = 1.0
-    octets = len(groups) == 4 and max(sizes) < 4 and all(int(g) < 256 for g in groups)
+    groups = _GROUPS.findall(found) if kind else []
+    octets = len(groups) == 4 and all(len(g) < 4 and int(g) < 256 for g in groups)
+    glued_before = start > 0 and (text[start - 1].isalnum() or text[start - 1] in "._-$#/")
+    glued_after = end < len(text) and (text[end].isalnum() or text[end] in "_%€$")
+    shape = found.translate(_SHAPE) if kind else "".join(sorted(set(re.findall(r"(?i)\bdot\b|[\[({@.]| at ", found.lower()))))
+    return kind, shape, octets, groups[:1] != [] and len(groups[0]) == 4 and groups[0][:2] in ("19", "20"), glued_before, glued_after, before, after, hints
+
+
+def _features(traits: tuple) -> list[float]:
+    kind, shape, octets, year, glued_before, glued_after, before, after, hints = traits
+    sizes = [len(g) for g in _GROUPS.findall(shape)] or [0]
     return [
-        float(kind), len(digits), len(groups), max(sizes), min(sizes), float(12 <= len(digits) <= 19 and luhn(digits)), float(octets),
-        found.count("."), found.count("-"), found.count(" "), float("(" in found), float("+" in found), float("[" in found), found.count("/") + found.count(":"),
-        float(digits[:2] in ("19", "20") and sizes[0] == 4), float(bool(re.search(r"(?i)dot|\.", found))), float(bool(re.search(r"(?i)[\[({]|\bdot\b|@", found))),
-        float(start > 0 and (text[start - 1].isalnum() or text[start - 1] in "._-$#")), float(end < len(text) and (text[end].isalnum() or text[end] in "_%€$")), *hints,
+        float(kind), sum(sizes), len(sizes), max(sizes), min(sizes), sizes[0], sizes[-1], float(octets), float(year), before, after,
+        *[float(shape.count(c)) for c in ".- (+[/:)"], float("  " in shape), float("dot" in shape), float("@" in shape or "at" in shape),
+        float(glued_before), float(glued_after), *[float(i in hints) for i in range(len(_HINTS))],
     ]
 
 
-def _made_up(rng: random.Random) -> tuple[str, int | None]:
-    """A made-up sentence for training, and the kind of personal data in it, if any."""
+def _made_up(rng: random.Random) -> tuple[str, set[Span]]:
+    """A made-up sentence for training, and the personal data in it; often with other numbers beside it."""
     r, pick = rng.randint, rng.choice
     n = lambda size: "".join(str(r(0, 9)) for _ in range(size))
     word = lambda: "".join(pick("bcdfglmnprst") + pick("aeiou") for _ in range(r(1, 3)))
-    kind = pick([0, 1, 2, 3, None, None, None, None])
-    if kind == 0:
-        dot = pick([" dot ", "[dot]", " [dot] ", "(dot)", "."])
-        at = pick([" at ", "[at]", " [at] ", "(at)", " (at) "]) if dot != "." else pick(["[at]", " [at] ", "(at)", " (at) ", "{at}"])
-        value = word() + pick(["", n(2), "." + word()]) + at + word() + dot + pick(["com", "org", "net", "example" + dot + "com"])
-    elif kind == 1:
-        value = pick(["[.]", "(.)", " . "]).join(str(r(0, 255)) for _ in range(4))
-    elif kind == 2:
-        body = pick("3456") + n(14)
-        value = next(body + c for c in "0123456789" if luhn(body + c))
-        value = pick([".", "  ", " - ", "/"]).join(value[i : i + 4] for i in range(0, 16, 4))
-    elif kind == 3:
-        value = pick([f"({r(200, 989)}) {n(3)}-{n(4)}", f"{r(200, 989)}-{n(3)}-{n(4)}", f"{r(200, 989)}.{n(3)}.{n(4)}", f"00{r(20, 99)} {r(20, 999)} {n(7)}", f"0{r(20, 999)}/{n(7)}", f"0{r(20, 99)} {n(4)} {n(4)}"])
-    else:
-        value = pick([
-            f"20{r(10, 29)}-{r(10, 12)}-{r(10, 28)} {r(10, 23)}:{n(2)}", f"{n(12)}", f"{n(9)}", f"978-{r(1, 9)}-{n(2)}-{n(6)}-{r(0, 9)}", f"{r(1, 9)}.{r(10, 99)}.{r(0, 9)}.{r(300, 9000)}",
-            " ".join(n(2) for _ in range(r(4, 9))), " ".join(f"{n(2)}.{r(0, 9)}" for _ in range(4)), f"{r(1, 9)}.{n(3)}.{n(3)}.{n(3)}", f"{n(4)}-{n(4)}-{n(4)}-{n(4)}", f"{word()} at {word()}. {word()}",
-            f"{n(2)}/{n(2)}/20{n(2)}-{n(2)}/{n(2)}/20{n(2)}", f"{word()} at {word()}.{word()}", f"{r(1, 99)}.{n(8)}, {r(1, 99)}.{n(8)}", f"20{n(2)}-20{n(2)}", f"{n(16)}",
-        ])
-    hint = pick(list(_HINTS.values())[kind if kind is not None else 4].split()) if rng.random() < 0.6 else word()
-    return f"{word()} {word()} {hint}{pick([' ', ': ', ' '])}{value}{pick([' ', '. ', ', '])}{word()} {word()}", kind
 
+    def value(kind: int | None) -> str:
+        if kind == 0:
+            dot = pick([" dot ", "[dot]", " [dot] ", "(dot)", "."])
+            at = pick([" at ", "[at]", " [at] ", "(at)", " (at) "]) if dot != "." else pick(["[at]", " [at] ", "(at)", " (at) ", "{at}"])
+            return word() + pick(["", n(2), "." + word()]) + at + word() + dot + pick(["com", "org", "net", "example" + dot + "com"])
+        if kind == 1:
+            return pick([".", ".", "[.]", "(.)", " . "]).join(str(r(0, 255)) for _ in range(4))
+        if kind == 2:
+            size = pick([16, 16, 16, 15])
+            body = pick("3456") + n(size - 2)
+            card = next(body + c for c in "0123456789" if luhn(body + c))
+            return pick(["", "", " ", "-", ".", "  ", " - ", "/"]).join(card[i : i + 4] for i in range(0, size, 4))
+        if kind == 3:
+            local = f"{n(3)}-{n(4)}"
+            return pick([
+                f"({r(200, 989)}) {local}", f"{r(200, 989)}-{local}", f"{r(200, 989)}.{n(3)}.{n(4)}", f"00{r(20, 99)} {r(20, 999)} {n(7)}", f"0{r(20, 999)}/{n(7)}",
+                f"0{r(20, 99)} {n(4)} {n(4)}", f"+1 ({r(200, 989)}) {local}", f"+1-{r(200, 989)}-{local}", f"+{r(20, 99)} {r(20, 999)} {n(7)}", f"+{r(20, 99)} {r(1, 9)} {n(2)} {n(2)} {n(2)} {n(2)}",
+            ])
+        return pick([
+            f"20{r(10, 29)}-{r(10, 12)}-{r(10, 28)} {r(10, 23)}:{n(2)}", f"20{r(10, 29)}-{r(10, 12)}-{r(10, 28)}", f"{r(1, 12):02}/{r(24, 32)}", f"{n(3)}", f"{r(1, 12)}:{n(2)}:{n(2)}", f"{n(12)}", f"{n(9)}",
+            f"978-{r(1, 9)}-{n(2)}-{n(6)}-{r(0, 9)}", f"{r(1, 9)}.{r(10, 99)}.{r(0, 9)}.{r(300, 9000)}", " ".join(n(2) for _ in range(r(4, 9))), " ".join(f"{n(2)}.{r(0, 9)}" for _ in range(4)),
+            f"{r(1, 9)}.{n(3)}.{n(3)}.{n(3)}", f"{n(4)}-{n(4)}-{n(4)}-{n(4)}", f"{word()} at {word()}. {word()}", f"{n(2)}/{n(2)}/20{n(2)}-{n(2)}/{n(2)}/20{n(2)}", f"{word()} at {word()}.{word()}",
+            f"{r(1, 99)}.{n(8)}, {r(1, 99)}.{n(8)}", f"20{n(2)}-20{n(2)}", f"{n(16)}",
+            f"/{word()}/{n(r(1, 4))} {r(200, 504)} {n(r(2, 5))}", " ".join(n(r(1, 5)) for _ in range(r(3, 6))),
+        ])
 
-def training_rows(rows: int, seed: int) -> list[tuple[float, list[float]]]:
-    """Candidates of made-up sentences with their labels, ``rows`` at most."""
+    text, spans = f"{word()} {word()} ", set()
+    for i in range(pick([1, 1, 1, 2, 2, 3])):
+        kind = pick([0, 1, 2, 3, None, None, None, None] if i == 0 else [1, 2, 3, None, None])
+        if i == 0 or rng.random() < 0.1:
+            hint = pick(list(_HINTS.values())[kind if kind is not None else 4].split()) if rng.random() < 0.6 else word()
+            text += f"{hint}{pick([' ', ': ', ' '])}"
+        found = value(kind)
+        while kind is None and (digits := _digits(found)) and luhn(digits):  # or it could be a card after all
+            found = value(kind)
+        if kind is not None:
+            spans.add((len(text), kind, len(text) + len(found)))
+        text += found + pick([" ", " ", ". ", ", "] if i == 0 else [" ", ", "])
+    return f"{text}{word()} {word()}", spans
+
+
+def training_rows(rows: int, seed: int) -> list[tuple[float, tuple]]:
+    """Traits of candidates in made-up sentences with their labels, ``rows`` at most."""
     rng, out = random.Random(seed), []
     while len(out) < rows:
-        text, kind = _made_up(rng)
-        out += [(float(span[1] == kind), features) for span, features in candidates(text)]
+        text, spans = _made_up(rng)
+        out += [(float(span in spans), traits) for span, traits in candidates(text)]
     return out[:rows]
 
 
@@ -156,8 +214,17 @@ class SpanModel:
 
     trees: list[tuple[float, tuple]]
     thresholds: list[float]
+    known: dict[tuple, float] = field(default_factory=dict)
 
-    def score(self, features: list[float]) -> float:
+    def score(self, traits: tuple) -> float:
+        """How likely a candidate is personal data; remembered for the next one with the same traits."""
+        if traits not in self.known:
+            if len(self.known) > _KNOWN:
+                self.known.clear()
+            self.known[traits] = self._scored(_features(traits))
+        return self.known[traits]
+
+    def _scored(self, features: list[float]) -> float:
         total = 0.0
         for weight, node in self.trees:
             while len(node) == 4:
@@ -173,13 +240,13 @@ def _node(node) -> tuple:
     return node.split().featureIndex(), node.split().threshold(), _node(node.leftChild()), _node(node.rightChild())
 
 
-def fit(spark: SparkSession, rows: int = 6000, precision: float = 0.99, seed: int = 7) -> SpanModel:
+def fit(spark: SparkSession, rows: int = 20_000, precision: float = 0.99, seed: int = 7) -> SpanModel:
     """Trains the trees on ``rows`` made-up candidates and calibrates thresholds on as many others.
 
     A kind's threshold is the lowest score, at least one half, above which ``precision`` of the
     held-back candidates are personal data; without one, the kind adds no spans.
     """
-    table = spark.createDataFrame([(y, Vectors.dense(x)) for y, x in training_rows(rows, seed)], ["label", "features"]).coalesce(1).cache()
+    table = spark.createDataFrame([(y, Vectors.dense(_features(x))) for y, x in training_rows(rows, seed)], ["label", "features"]).coalesce(1).cache()
     fitted = GBTClassifier(maxIter=12, maxDepth=5, stepSize=0.3, seed=seed).fit(table)
     table.unpersist()
     model = SpanModel([(w, _node(t._java_obj.rootNode())) for w, t in zip(fitted.treeWeights, fitted.trees, strict=True)], [])
@@ -196,13 +263,17 @@ def fit(spark: SparkSession, rows: int = 6000, precision: float = 0.99, seed: in
 
 def all_spans(text: str, model: SpanModel) -> tuple[list[Span], list[Span]]:
     """The spans of the fixed patterns, and these with the ones that the model adds."""
-    base = pattern_spans(text)
-    found = sorted(((model.score(x), span) for span, x in candidates(text)), reverse=True)
-    taken, added = sorted((s, e) for s, _, e in base), []
-    for score, (start, kind, end) in found:
-        if score >= model.thresholds[kind] and not any(s < end and start < e for s, e in taken):
-            added.append((start, kind, end))
+    base, taken, added = pattern_spans(text), [], []
+    for start, _, end in base:
+        if taken and start < taken[-1][1]:
+            taken[-1] = (taken[-1][0], max(end, taken[-1][1]))
+        else:
             taken.append((start, end))
+    found = [(score, span) for span, traits in candidates(text, taken) if (score := model.score(traits)) >= model.thresholds[span[1]]]
+    for _, (start, kind, end) in sorted(found, reverse=True):
+        if not _overlaps(taken, start, end):
+            added.append((start, kind, end))
+            insort(taken, (start, end))
     return base, sorted(base + added)
 
 

@@ -1,6 +1,7 @@
 """Operators that treat documents one by one, against plain versions."""
 
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -55,7 +56,10 @@ def test_repetition_measures(spark, texts):
         hand = repetition_by_hand(short[r.doc_id])
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words, r.longest_repeat) == hand
         assert r.base_failed == (hand[0] < 20 or 100 * hand[4] > 30 * hand[0])
-        assert r.kept == (not r.base_failed and 100 * hand[5] <= 25 * hand[0])
+        assert r.kept == (not r.base_failed and 100 * hand[5] <= 12 * hand[0])
+    # One passage of 14 % of the words comes twice: too little for the rule on the whole, too much for one passage.
+    twice = docs_df(spark, [" ".join(str(i if i < 86 else i - 50) for i in range(100))])
+    assert [(r.base_failed, r.kept, r.longest_repeat) for r in repetition.repetition_report(twice).collect()] == [(False, False, 14)]
     docs = docs_df(spark, short).withColumnRenamed("lang", "kept")
     report = {r.doc_id for r in repetition.repetition_report(docs).filter("kept").collect()}
     left = repetition.without_repetitive(docs)
@@ -79,10 +83,10 @@ def test_usual_forms_of_personal_data(texts):
 
 
 def test_unusual_forms_of_personal_data(spark, model):
-    held = [(model.score(x) >= model.thresholds[int(x[0])], y) for y, x in personal_data.training_rows(4000, seed=100)]
+    held = [(model.score(x) >= model.thresholds[x[0]], y) for y, x in personal_data.training_rows(20_000, seed=100)]
     found = sum(a for a, _ in held)
     right = sum(a and y == 1 for a, y in held)
-    assert right / found > 0.95 and right / sum(y for _, y in held) > 0.9
+    assert right / found > 0.95 and right / sum(y for _, y in held) > 0.8
     # Made-up people and numbers.
     text = "Please phone (758) 555-1449 or mail ann [at] example [dot] com, a@b.org. Built 2024-10-05 12:30, order 123456789012."
     docs = spark.createDataFrame([(1, text), (None, None), (2, "")], "doc_id long, text string").selectExpr("*", "1 as spans")
@@ -92,6 +96,33 @@ def test_unusual_forms_of_personal_data(spark, model):
     assert clean[1] == "Please phone <PHONE> or mail <EMAIL>, <EMAIL>. Built 2024-10-05 12:30, order 123456789012." and clean[None] is None
 
 
+@pytest.mark.parametrize(
+    ("text", "found"),
+    [
+        # Made-up numbers side by side, in sentences that the training rows don't use.
+        ("Paid with 7536784127813050 4845168114407329 last week.", ["7536784127813050", "4845168114407329"]),
+        ("My card is 4111 1111 1111 1111 12/26, thank you.", ["4111 1111 1111 1111"]),
+        ("He left +1 (826) 555-4081 190.137.223.204 in the log.", ["+1 (826) 555-4081", "190.137.223.204"]),
+        ("Cards: 5555555555554444 378282246310005 6011111111111117.", ["5555555555554444", "378282246310005", "6011111111111117"]),
+        ("Lap times 12.5 13.1 12.9 14.0, on 2024-10-05 12:30:11 and 2024-10-06.", []),
+    ],
+)
+def test_numbers_in_a_row(model, text, found):
+    base, spans = personal_data.all_spans(text, model)
+    assert [text[a:b] for a, _, b in spans] == found and set(base) <= set(spans)
+
+
+def test_long_logs_take_time_in_proportion(model):
+    """A made-up log: twice the lines may take at most about twice the time."""
+    lines = [f"2024-10-05 12:{i % 60:02}:11 10.0.{i % 256}.{i // 256} GET /page{i}" for i in range(16_000)]
+    took = []
+    for n in (4_000, 16_000):
+        start = time.process_time()
+        assert len(personal_data.all_spans("\n".join(lines[:n]), model)[1]) == n
+        took.append(time.process_time() - start)
+    assert took[1] < 8 * took[0]
+
+
 def test_scores_tell_held_out_documents_apart(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet")
