@@ -39,7 +39,7 @@ _WORDS = re.compile("[^ \t-\r]+")
 #: Characters of text whose words a shard of the matrix numbers together.
 SHARD_CHARS = 8_000_000
 #: Words, counted once for each shard that uses them, that one part of the dictionary numbers.
-PART_WORDS = 1_000_000
+PART_WORDS = 250_000
 
 _SHARDS = pa.schema([
     ("shard", pa.int64()), ("words", pa.list_(pa.string())), ("doc_id", pa.list_(pa.int64())), ("part", pa.list_(pa.string())),
@@ -56,8 +56,9 @@ def _rows(vocabulary: Vocabulary, texts: list[str]) -> tuple[bytes, bytes, bytes
     """Compressed sparse rows of some texts: the end of each row, and the entries' columns and counts."""
     entries = [np.unique(vocabulary.numbers(_WORDS, t), return_counts=True) for t in texts]
     ends = np.cumsum([len(c) for c, _ in entries], dtype=np.int64)
-    columns, counts = (np.concatenate([np.array([], np.int32), *x]).astype(np.int32) for x in zip(*entries, strict=True))
-    return ends.tobytes(), columns.tobytes(), counts.tobytes()
+    columns, counts = (np.concatenate([np.array([], np.int64), *x]) for x in zip(*entries, strict=True))
+    smallest = np.min_scalar_type(counts.max(initial=1))  # nearly always one byte
+    return ends.tobytes(), columns.astype(np.int32).tobytes(), counts.astype(smallest).tobytes()
 
 
 def _checks(text: str) -> tuple[bytes, bool, bool]:
@@ -98,8 +99,8 @@ def term_matrix(docs: DataFrame) -> DataFrame:
     n_words = shards.agg(F.sum(F.size("words"))).first()[0] or 0
     parts = 1 + n_words // PART_WORDS
     dealt = shards.select("shard", "words").mapInArrow(partial(_dealt, parts), "piece int, shard long, columns binary, words string")
-    numbered = dealt.groupBy("piece").applyInArrow(lambda piece: _numbered(parts, piece), "shard long, columns binary, terms binary")
-    terms = numbered.groupBy("shard").agg(F.collect_list(F.struct("columns", "terms")).alias("terms"))
+    numbered = dealt.groupBy("piece").applyInArrow(_numbered, "shard long, piece int, columns binary, numbers binary")
+    terms = numbered.groupBy("shard").agg(F.collect_list(F.struct("piece", "columns", "numbers")).alias("terms"))
     return shards.drop("words").join(terms, "shard", "left")
 
 
@@ -117,21 +118,22 @@ def _dealt(parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             })
 
 
-def _numbered(parts: int, piece: pa.Table) -> pa.Table:
+def _numbered(piece: pa.Table) -> pa.Table:
     """Numbers the words of one part of the dictionary, in the order of the shards, so that a repeated run gives the same."""
     piece, vocabulary = piece.sort_by("shard"), Vocabulary()
-    first = piece.column("piece")[0].as_py()
-    terms = [(vocabulary.numbers(_WORDS, w.as_py()).astype(np.int64) * parts + first).tobytes() for w in piece.column("words")]
-    return pa.table({"shard": piece.column("shard"), "columns": piece.column("columns"), "terms": pa.array(terms, pa.binary())})
+    numbers = [vocabulary.numbers(_WORDS, w.as_py()).tobytes() for w in piece.column("words")]
+    return piece.select(["shard", "piece", "columns"]).append_column("numbers", pa.array(numbers, pa.binary()))
 
 
 def sparse_rows(shard: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A shard's compressed sparse rows: where each row starts (and the last ends), term numbers and counts."""
-    ends, columns, counts = (np.frombuffer(shard[c].as_py(), t) for c, t in (("row_ends", np.int64), ("columns", np.int32), ("counts", np.int32)))
-    pieces = [(np.frombuffer(x["columns"], np.int32), np.frombuffer(x["terms"], np.int64)) for x in shard["terms"].as_py() or []]
-    terms = np.zeros(sum(len(c) for c, _ in pieces), np.int64)
-    for used, numbers in pieces:
-        terms[used] = numbers
+    ends, columns = np.frombuffer(shard["row_ends"].as_py(), np.int64), np.frombuffer(shard["columns"].as_py(), np.int32)
+    counts = shard["counts"].as_py()
+    counts = np.frombuffer(counts, f"u{len(counts) // max(1, len(columns))}" if counts else np.uint8)
+    pieces = [(x["piece"], np.frombuffer(x["columns"], np.int32), np.frombuffer(x["numbers"], np.int32)) for x in shard["terms"].as_py() or []]
+    terms = np.zeros(sum(len(used) for _, used, _ in pieces), np.int64)
+    for piece, used, numbers in pieces:
+        terms[used] = (piece << 32) + numbers.astype(np.int64)
     return np.append(0, ends), terms[columns], counts
 
 

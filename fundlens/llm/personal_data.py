@@ -166,10 +166,10 @@ def _made_up(rng: random.Random) -> tuple[str, set[Span]]:
         if kind == 1:
             return pick([".", ".", "[.]", "(.)", " . "]).join(str(r(0, 255)) for _ in range(4))
         if kind == 2:
-            size = pick([16, 16, 16, 15])
+            size = pick([16, 16, 15])
             body = pick("3456") + n(size - 2)
             card = next(body + c for c in "0123456789" if luhn(body + c))
-            return pick(["", "", " ", "-", ".", "  ", " - ", "/"]).join(card[i : i + 4] for i in range(0, size, 4))
+            return pick(["", "", "", "", " ", " ", "-", ".", "  ", " - ", "/"]).join(card[i : i + 4] for i in range(0, size, 4))
         if kind == 3:
             local = f"{n(3)}-{n(4)}"
             return pick([
