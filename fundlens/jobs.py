@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens import params, schemas
-from fundlens.operators import anomalies, backtests, cleaning, comparisons, episodes, indicators, months, reports, universe, versions
+from fundlens.operators import anomalies, backtests, cleaning, comparisons, episodes, indicators, mixes, months, reports, universe, versions
 from fundlens.operators import metrics as M
 from fundlens.plans import ingest, nightly, publish
 from fundlens.session import run_dir
@@ -161,6 +161,10 @@ def similar_funds(spark, folder):
     return comparisons.similar_funds(M.metric_columns(*_pd(spark, folder), "daily_return_tri"))
 
 
+def lowest_risk_mix(spark, folder):
+    return mixes.lowest_risk_mixes(M.metric_columns(*_pd(spark, folder), "tri_total_return"), _t(spark, folder, "funds"), _store(spark))
+
+
 def unusual_returns(spark, folder):
     return anomalies.unusual_returns(M.metric_columns(*_pd(spark, folder), "daily_return_tri"))
 
