@@ -135,32 +135,43 @@ def test_scores_tell_held_out_documents_apart(spark, data_dir):
 
 
 def losses_by_hand(texts, target):
-    """Target and background loss of each text, from counts of the words and pairs themselves."""
+    """Target and background loss of each text, from counts of the words and pairs in all other texts of each model."""
     words = [(t or "").lower().split() for t in texts]
     grams = [Counter([*w, *zip(w, w[1:], strict=False)]) for w in words]
     vocabulary = len({x for w in words for x in w})
 
     def loss(i, members):
-        n, size = sum((grams[j] for j in members), Counter()), sum(len(words[j]) for j in members)
-        alone = [(n[w] + 1) / (size + vocabulary) for w in words[i]]
-        after = [(n[u, w] + 20 * p) / (n[u] + 20) for u, w, p in zip(words[i], words[i][1:], alone[1:], strict=False)]
+        others = [j for j in members if j != i]
+        n, size = sum((grams[j] for j in others), Counter()), sum(len(words[j]) for j in others) + vocabulary
+        weight = 5 * size / (sum(len(w) for j, w in enumerate(words) if j != i) + vocabulary)
+        alone = [(n[w] + 1) / size for w in words[i]]
+        after = [(n[u, w] + weight * p) / (n[u] + weight) for u, w, p in zip(words[i], words[i][1:], alone[1:], strict=False)]
         return -np.log([alone[0], *after]).mean()
 
-    return [(loss(i, target), loss(i, range(len(texts)))) if w else (None, None) for i, w in enumerate(words)]
+    background = [i for i in range(len(texts)) if i not in target]
+    return [(loss(i, target), loss(i, background)) if w else (None, None) for i, w in enumerate(words)]
 
 
-def test_losses_follow_the_counts_of_real_words_and_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("fan", [scoring.FAN, 3])
+def test_losses_follow_the_counts_of_real_words_and_pairs(spark, monkeypatch, fan):
     monkeypatch.setattr(scoring, "CHUNK", 2000)  # so that n-grams meet from many chunks
+    monkeypatch.setattr(scoring, "FAN", fan)  # and over one level or several
     rng = np.random.default_rng(3)
     texts = [" ".join(f"w{int(x)}" for x in rng.zipf(1.3, 60) % 5000) for _ in range(60)] + ["A b\tc", "", None, "b"]
     target = [i for i in range(len(texts)) if i % 3 == 0]
-    got = domain_scores(docs_df(spark, texts), spark.createDataFrame([(i,) for i in target], "doc_id long")).collect()
+    got = domain_scores(docs_df(spark, texts), spark.createDataFrame([(i,) for i in target], "doc_id long"), smoothing=5).collect()
     expected = losses_by_hand(texts, target)
     assert sorted(r.doc_id for r in got) == list(range(len(texts)))
     for r in got:
         assert (r.target_loss, r.background_loss) == (pytest.approx(expected[r.doc_id]) if r.n_tokens else (None, None))
 
 
+def test_messages_grow_with_the_corpus():
+    for chunks in (1, 2, 63, 64, 65, 4000, 300_000):
+        levels = scoring.Levels(chunks, 64)
+        assert levels.fan <= 64 and chunks <= levels.fan**levels.count and 64 ** (levels.count - 1) < max(chunks, 2)
+
+
 def test_license_notices(spark):
     filler = "some words that say nothing of note at all, again and again "
     mit = licenses.NOTICES["MIT"][2]
