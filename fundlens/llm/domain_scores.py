@@ -34,7 +34,7 @@ CHUNK = 8_000_000
 #: Weight of single words against pairs, in a model of the whole corpus; a smaller model has its share of it.
 #: Chosen on labelled documents that no model had counted: the smallest of the weights tried (20, 100, 500
 #: and on to 312,500) that orders good and bad ones as well as the best, within one standard error.
-SMOOTHING = 62_500.0
+SMOOTHING = 12_500.0
 #: Most tasks that one task sends n-grams to.
 FAN = 64
 
@@ -159,9 +159,11 @@ def _loss(ngrams: Ngrams, counts: np.ndarray, tokens: int, all_tokens: int, voca
     text, inner = ngrams.text, ngrams.inner
     word = counts[ngrams.words] - member[text] * ngrams.own(ngrams.words, text)
     pair = counts[ngrams.pairs] - member[text[inner]] * ngrams.own(ngrams.pairs, text[inner])
-    size = tokens - member * ngrams.lengths + vocabulary
-    weight = (smoothing * size / (all_tokens - ngrams.lengths + vocabulary))[text[inner]]
-    alone = (word + 1) / size[text]
+    size = tokens - member * ngrams.lengths
+    # Smoothing in proportion to size gives a word that neither model knows the same chance in both.
+    share = np.maximum(size, 1) / np.maximum(all_tokens - ngrams.lengths, 1)
+    weight = smoothing * share[text[inner]]
+    alone = (word + share[text]) / (size + share * vocabulary)[text]
     chance = alone.copy()
     chance[inner] = (pair + weight * alone[inner]) / (word[inner - 1] + weight)
     return np.bincount(text, -np.log(chance), len(ngrams.lengths))

@@ -142,9 +142,9 @@ def losses_by_hand(texts, target):
 
     def loss(i, members):
         others = [j for j in members if j != i]
-        n, size = sum((grams[j] for j in others), Counter()), sum(len(words[j]) for j in others) + vocabulary
-        weight = 5 * size / (sum(len(w) for j, w in enumerate(words) if j != i) + vocabulary)
-        alone = [(n[w] + 1) / size for w in words[i]]
+        n, size = sum((grams[j] for j in others), Counter()), sum(len(words[j]) for j in others)
+        share = size / sum(len(w) for j, w in enumerate(words) if j != i)
+        weight, alone = 5 * share, [(n[w] + share) / (size + share * vocabulary) for w in words[i]]
         after = [(n[u, w] + weight * p) / (n[u] + weight) for u, w, p in zip(words[i], words[i][1:], alone[1:], strict=False)]
         return -np.log([alone[0], *after]).mean()
 
