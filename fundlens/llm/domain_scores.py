@@ -35,8 +35,9 @@ CHUNK = 8_000_000
 #: Chosen on labelled documents that no model had counted: the smallest of the weights tried (20, 100, 500
 #: and on to 312,500) that orders good and bad ones as well as the best, within one standard error.
 SMOOTHING = 12_500.0
-#: Most tasks that one task sends n-grams to.
-FAN = 64
+#: Most tasks that one task sends n-grams to. Each level writes the n-grams once more, so few levels are best,
+#: as long as a message still holds over a thousand n-grams.
+FAN = 1024
 
 _REQUEST = "asker long, node long, keys binary, target binary, others binary"
 _REPLY = "asker long, node long, vocabulary long, target binary, target_tokens long, others binary, others_tokens long"
