@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from fundlens.llm.arrow import checkpointed
 
 #: Bytes of text whose n-grams are counted together.
-CHUNK = 8_000_000
+CHUNK = 6_000_000
 #: Weight of single words against pairs, in a model of the whole corpus; a smaller model has its share of it.
 #: Chosen on labelled documents that no model had counted: the smallest of the weights tried (20, 100, 500
 #: and on to 312,500) that orders good and bad ones as well as the best, within one standard error.
