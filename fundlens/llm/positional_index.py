@@ -19,7 +19,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.llm.arrow import shared_run_uri, text_chunks
@@ -33,8 +33,10 @@ WINDOW, MOVED = 10, 2
 BLOCK_WORDS = 1_000_000
 #: Characters of text that a shard of the index covers.
 SHARD_CHARS = 4_000_000
+#: Shards that a task reads from a file at a time, however many the file holds.
+SHARDS_READ = 2
 #: Places that a task follows up at a time.
-_AT_ONCE = 2_000_000
+_AT_ONCE = 500_000
 
 _INDEX = pa.schema([
     ("shard", pa.int64()), ("doc_id", pa.list_(pa.int64())), ("n_words", pa.list_(pa.int64())),
@@ -197,15 +199,18 @@ def _search(phrases: Phrases, moved: int):
 class PositionalIndex:
     """The index of a table of documents, in the shared folder."""
 
-    def __init__(self, shards: DataFrame):
-        self.shards = shards
+    def __init__(self, spark: SparkSession, folder: str):
+        self.folder = folder
+        self.shards = spark.read.schema(_INDEX_SQL).parquet(folder)
 
     @classmethod
     def write(cls, docs: DataFrame) -> PositionalIndex:
         """Indexes every word of ``docs`` (doc_id, text; other columns are ignored)."""
         spark, folder = docs.sparkSession, shared_run_uri(docs.sparkSession, "positional-index")
-        docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_indexed, _INDEX_SQL).write.parquet(folder)
-        return cls(spark.read.schema(_INDEX_SQL).parquet(folder))
+        shards = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_indexed, _INDEX_SQL)
+        # A row group is held whole, on writing and on reading, and a shard takes megabytes.
+        shards.write.option("parquet.block.row.count.limit", SHARDS_READ).parquet(folder)
+        return cls(spark, folder)
 
     def passages(self, items: DataFrame, window: int = WINDOW, moved: int = MOVED) -> DataFrame:
         """Every indexed document, with the words and items of ``items`` (item_id, text) that it repeats.
@@ -221,8 +226,12 @@ class PositionalIndex:
         an empty table gives no rows.
         """
         spark, folder = self.shards.sparkSession, shared_run_uri(self.shards.sparkSession, "passages")
+        # A session of its own sends the tasks one shard at a time; the caller's settings stay as they are.
+        one_by_one = spark.newSession()
+        one_by_one.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+        shards = one_by_one.read.schema(_INDEX_SQL).parquet(self.folder)
         for phrases in _blocks(items.select(F.col("item_id").cast("string"), "text"), window):
-            self.shards.mapInArrow(_search(phrases, moved), _FOUND_SQL).write.mode("append").parquet(folder)
+            shards.mapInArrow(_search(phrases, moved), _FOUND_SQL).write.mode("append").parquet(folder)
         found = spark.read.schema(_FOUND_SQL).parquet(folder)
         docs = self.shards.select("shard", F.posexplode(F.arrays_zip("doc_id", "n_words")).alias("row", "doc"))
         rows = docs.select("shard", "row", "doc.*").unionByName(found, allowMissingColumns=True).groupBy("shard", "row").agg(

@@ -3,6 +3,7 @@
 import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from corpus_rows import ODD_TEXTS, docs_df
 
@@ -74,3 +75,17 @@ def test_odd_rows(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert {r.n_hit for r in PositionalIndex.write(docs_df(spark, ODD_TEXTS)).passages(none).collect()} == {0}
     assert PositionalIndex.write(docs_df(spark, ["a"]).limit(0)).passages(none).collect() == []
+
+
+def test_few_shards_are_held_at_a_time(spark):
+    """A file of many shards is written and read in row groups of few."""
+    batch_rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch_rows)
+    spark.conf.set(batch_rows, "1")  # each batch makes a shard
+    try:
+        index = PositionalIndex.write(docs_df(spark, ["one text"] * 40).coalesce(1))
+    finally:
+        spark.conf.set(batch_rows, before)
+    files = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in index.shards.inputFiles()]
+    groups = [m.row_group(g).num_rows for m in files for g in range(m.num_row_groups)]
+    assert sum(groups) == 40 and max(groups) <= positional_index.SHARDS_READ
