@@ -13,6 +13,10 @@ from fundlens.operators import metrics as M
 from fundlens.sources import responses as R
 
 VALUES = cleaning.PRICE_COLUMNS[2:]
+#: Replies that are equal in these are told apart by their bodies.
+SAME_TIME = ["ticker", "fetched_at", "landed_at"]
+#: Groups of such replies that are sent to every task; where there are more, all replies are ranked.
+MOST_SENT = 100_000
 
 
 def _changes(states: DataFrame, *key: str) -> DataFrame:
@@ -21,6 +25,26 @@ def _changes(states: DataFrame, *key: str) -> DataFrame:
     return states.withColumn("before", before).filter(~F.col("before").eqNullSafe(F.col("state"))).drop("before")
 
 
+def _with_body_rank(replies: DataFrame) -> DataFrame:
+    """Replies with ``body_rank``, the order of those that share a fetch and landing time by their bodies.
+
+    Different replies of one moment are rare. They are counted first, by hashes of their bodies, so
+    that only their bodies are sorted.
+    """
+    hashes = [F.xxhash64("body"), F.xxhash64(F.lit(1), "body")]
+    differ = (F.min(hashes[0]) != F.max(hashes[0])) | (F.min(hashes[1]) != F.max(hashes[1]))
+    tied = replies.groupBy(*[F.col(c).alias(f"tied_{c}") for c in SAME_TIME]).agg(differ.alias("differ")).filter("differ").drop("differ")
+    n_tied = tied.limit(MOST_SENT + 1).count()
+    rank = F.rank().over(Window.partitionBy(*SAME_TIME).orderBy("body"))
+    if n_tied > MOST_SENT:
+        return replies.withColumn("body_rank", rank)
+    if not n_tied:
+        return replies.withColumn("body_rank", F.lit(1))
+    same = [F.col(c).eqNullSafe(F.col(f"tied_{c}")) for c in SAME_TIME]
+    alone, together = (replies.join(F.broadcast(tied), same, how) for how in ("left_anti", "left_semi"))
+    return alone.withColumn("body_rank", F.lit(1)).unionByName(together.withColumn("body_rank", rank))
+
+
 def price_versions(price_responses: DataFrame) -> DataFrame:
     """Every version of each (ticker, trade_date), as the replies showed it over time.
 
@@ -29,25 +53,19 @@ def price_versions(price_responses: DataFrame) -> DataFrame:
     land counts, then the greater body, then the last position. Replies without the date change
     nothing, and a return to earlier values is a new version.
 
-    A busy ticker's current days are fetched again and again with equal values. Those repeats
-    are dropped within each day of fetching first, which spreads them over many tasks; dropping
-    a row equal to its predecessor never changes the versions. Only the remaining rows meet
-    per key.
+    Every row moves once, to the others of its key, and that after its reply was taken apart: the
+    bodies stay where they are read.
     """
-    same_time = Window.partitionBy("ticker", "fetched_at", "landed_at").orderBy("body")
-    replies = R.with_canonical_ticker(price_responses.filter("ok")).withColumn("body_rank", F.rank().over(same_time))
+    replies = _with_body_rank(R.with_canonical_ticker(price_responses.filter("ok")))
     origin = ["ticker", "fetched_at", "body_rank"]
     rows = R.landed_rows(replies, params.PRICE_ROW_CELLS, origin)
     rows = cleaning.type_price_rows(rows, [*origin, "landed_at", "pos"])
-
-    day_key = [*schemas.PRICE_KEY, "fetched_on"]
     states = (
-        rows.withColumn("fetched_on", F.to_date("fetched_at"))
-        .repartition(*day_key)
-        .groupBy(*day_key, "fetched_at")
+        rows.repartition(*schemas.PRICE_KEY)
+        .groupBy(*schemas.PRICE_KEY, "fetched_at")
         .agg(F.max_by(F.struct(*VALUES), F.struct("landed_at", "body_rank", "pos")).alias("state"))
     )
-    changes = _changes(_changes(states, *day_key), *schemas.PRICE_KEY)
+    changes = _changes(states, *schemas.PRICE_KEY)
     by_time = Window.partitionBy(*schemas.PRICE_KEY).orderBy("fetched_at")
     return changes.select(
         *schemas.PRICE_KEY,

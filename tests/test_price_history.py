@@ -4,6 +4,7 @@ import datetime as dt
 import json
 from collections import defaultdict
 
+import pytest
 from fundlens.functions import canonical_ticker
 from fundlens.operators import cleaning, months, versions
 from fundlens.sources import responses as R
@@ -38,6 +39,26 @@ def test_versions_of_corrected_rows(spark):
     assert got == [(2, 1, 5, 7, 10.0), (2, 2, 7, 9, 11.0), (2, 3, 9, 10, 10.0), (2, 4, 10, None, 13.0), (3, 1, 6, None, 5.0)]
 
 
+@pytest.mark.parametrize("most_sent", [versions.MOST_SENT, 0])
+def test_replies_of_one_moment_are_ordered_by_body(spark, monkeypatch, most_sent):
+    # Made-up replies that share fetch and landing time: the greater body counts, whatever its values.
+    monkeypatch.setattr(versions, "MOST_SENT", most_sent)
+    day = at("2024-01-05")
+    bodies = [{"data": [_bar("113/01/02", close)]} for close in (30, 4, 200)]
+    replies = [("A", "2024-01-01", day, True, b, day) for b in bodies] + [("B", "2024-01-01", day, True, bodies[0], day)] * 2
+    got = {(r.ticker, r.version, float(r.close)) for r in versions.price_versions(responses_df(spark, replies)).collect()}
+    assert got == {("A", 1, 4.0), ("B", 1, 30.0)}
+
+
+def test_rows_move_once_and_bodies_never(spark, capsys):
+    replies = responses_df(spark, [("A", "2024-01-01", at("2024-01-05"), True, {"data": [_bar("113/01/02", 10)]}, at("2024-01-05"))])
+    found = versions.price_versions(replies)
+    capsys.readouterr()
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange ") == 1 and "body#" not in plan.split("Exchange ")[0]
+
+
 def test_versions_of_sample(spark, data_dir):
     replies = read_named(spark, f"{data_dir}/odd", "price_responses")
     with_body = R.landed_rows(R.distinct_replies(replies), 9, ["ticker", "fetched_at", "body"])
