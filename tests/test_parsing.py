@@ -27,6 +27,13 @@ def test_dates_under_both_rules(spark):
     assert out["70/01/05"] == (dt.date(1981, 1, 5), None)
 
 
+def test_a_date_is_cleaned_once(spark, capsys):
+    cells = spark.createDataFrame([("113/01/02",)], "raw string")
+    capsys.readouterr()
+    cells.select(parse_price_date(F.col("raw")).alias("day")).explain()
+    assert capsys.readouterr().out.count("regexp_replace(") == 1
+
+
 def test_dividend_year_bounds(spark):
     out = _one(spark, ["1989/12/31", "1990/01/01", "2100/12/31", "2101/01/01", "78/12/31", "79/01/01"],
                parse_dividend_date(F.col("raw")))
