@@ -25,7 +25,8 @@ def sample(request, spark, data_dir):
     series = defaultdict(dict)
     for r in metrics.orderBy("ticker", "trade_date").collect():
         series[r.ticker][r.trade_date] = r
-    return metrics, series, prices, dividends
+    yield metrics, series, prices, dividends
+    metrics.unpersist()
 
 
 def same(got, want, tol=1e-9):
